@@ -17,10 +17,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # Jobs that write tables use the cluster's shared checkpoint folder;
+        # the tests name a scratch folder of their own.
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideline-tests-"))
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideline-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
