@@ -8,7 +8,6 @@ statistics.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from tideline.operators import kmeans as km
 from tideline.operators import mllib_models as ml
 from tideline.plans.classify import RAW, WEEK, Z, scaled
 from tideline.plans.weekly import TRAIN_YEAR, labelled
+from tideline.session import materialize
 
 POOLED_K = 4
 POOLED_SEED = 677
@@ -29,7 +29,7 @@ MINKOWSKI_P = (1.0, 1.5, 2.0)
 
 def kmeans_weeks(spark: SparkSession, tables_dir: str, k: int = POOLED_K, seed: int = POOLED_SEED) -> DataFrame:
     """Euclidean k-means fitted on all tickers' scaled 2018 weeks; every 2018 and 2019 week gets a cluster."""
-    z = scaled(spark, tables_dir)
+    z = materialize(scaled(spark, tables_dir))
     model = ml.fit_kmeans(z.where(F.col("split") == "train"), list(Z), k, seed=seed, max_iter=POOLED_MAX_ITER)
     scored = model.transform(ml.assemble(z, list(Z)))
     return scored.select(*WEEK, "split", *Z, "label", F.col("prediction").cast("int").alias("cluster"))
@@ -39,21 +39,16 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str, k_values=ELBOW_K, seed: i
     """Within-cluster sum of squares of pooled k-means on scaled 2018 weeks for each k.
 
     k = 1 is the total sum of squares around the mean (MLlib needs k > 1).
-    The assembled training vectors are persisted once and reused by every fit.
+    The training rows are checkpointed once and read by every fit.
     """
-    train = ml.assemble(scaled(spark, tables_dir).where(F.col("split") == "train"), list(Z))
-    train = train.select("features", *Z).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        costs = []
-        for k in k_values:
-            if k == 1:
-                cost = km.total_sum_of_squares(train, list(Z)).first()["wcss"]
-            else:
-                model = ml.fit_kmeans(train.drop("features"), list(Z), k, seed=seed, max_iter=POOLED_MAX_ITER)
-                cost = model.summary.trainingCost
-            costs.append((int(k), float(cost)))
-    finally:
-        train.unpersist()
+    train = materialize(scaled(spark, tables_dir).where(F.col("split") == "train").select(*Z))
+    costs = []
+    for k in k_values:
+        if k == 1:
+            cost = km.total_sum_of_squares(train, list(Z)).first()["wcss"]
+        else:
+            cost = ml.fit_kmeans(train, list(Z), k, seed=seed, max_iter=POOLED_MAX_ITER).summary.trainingCost
+        costs.append((int(k), float(cost)))
     return spark.createDataFrame(costs, "k int, wcss double")
 
 

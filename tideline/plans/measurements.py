@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import mllib_models as ml
-from tideline.session import table_path
+from tideline.session import materialize, table_path
 from tideline.sources import measurements as ms
 
 MAX_PARALLEL_FITS = 4
@@ -41,13 +41,13 @@ def one_vs_rest_ablation(spark: SparkSession, tables_dir: str, seed: int = 0) ->
     """Per species, test accuracy of one-versus-rest logistic regression (C = 1, unscaled) with all
     four measurements and with each one dropped.
 
-    The 3 x 5 fits are independent MLlib jobs over the same cached training
+    The 3 x 5 fits are independent MLlib jobs over the same checkpointed
     rows, so a few run concurrently from a small thread pool (the number of
     fits is fixed by the species and features, not by the data).
     """
     clean = load_measurements(spark, tables_dir)
     rows = ms.one_vs_rest(clean).join(clean, "sample_id").withColumn("_test", ms.holdout_flag(seed))
-    rows = rows.withColumn("_y", (F.col("target") == 1).cast("double"))
+    rows = materialize(rows.withColumn("_y", (F.col("target") == 1).cast("double")))
     train = rows.where(~F.col("_test"))
     test = rows.where(F.col("_test"))
     variants = [("none", list(ms.MEASURES))] + [(m, [x for x in ms.MEASURES if x != m]) for m in ms.MEASURES]

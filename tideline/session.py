@@ -8,7 +8,7 @@ invents a machine-local folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,13 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of an input table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and return it with its lineage cut.
+
+    Iterative fits (MLlib optimisers, k-means, forests, sweeps) scan their
+    training rows many times; reading them from the checkpoint spares every
+    pass, and every executor lost mid-fit, a recomputation from the raw bars.
+    """
+    return df.checkpoint(eager=True)
