@@ -83,20 +83,17 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         .select("ticker", "trade_date", "r.*")
         .select(*columns)
     )
-    work = f"{store}/work/bars/micro_batch={int(batch_id)}"
-    merged.write.mode("overwrite").parquet(work)
-    merged = spark.read.schema(STORED_BARS_SCHEMA).parquet(work).select(*columns)
+    # Dynamic overwrite swaps only the touched partitions at job commit, so the
+    # job may read the partitions it replaces.
     _replace_partitions(merged, f"{store}/bars", "ticker")
     if "daily" not in tables and "weekly" not in tables:
         return
 
     current = spark.read.schema(STORED_BARS_SCHEMA).parquet(f"{store}/bars").where(F.col("ticker").isin(touched))
     daily_rows = ft.daily_table(current.select(*src.CURRENT_COLUMNS))
-    work = f"{store}/work/daily/micro_batch={int(batch_id)}"
-    daily_rows.write.mode("overwrite").parquet(work)
-    daily_rows = spark.read.parquet(work).select(*ft.DAILY_COLUMNS)
     if "daily" in tables:
         _replace_partitions(daily_rows, f"{store}/daily", "ticker")
+        daily_rows = daily(spark, store).where(F.col("ticker").isin(touched))
     if "weekly" in tables:
         _replace_partitions(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly", "ticker")
 
