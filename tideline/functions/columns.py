@@ -83,3 +83,34 @@ def safe_div(a: str | Column, b: str | Column) -> Column:
 def sign_int(c: str | Column) -> Column:
     x = col(c)
     return F.when(x > 0, F.lit(1)).when(x < 0, F.lit(-1)).otherwise(F.lit(0))
+
+
+def in_date_range(start: str, end: str, c: str | Column = "trade_date") -> Column:
+    """Predicate keeping dates from ``start`` to ``end``, both inclusive ('yyyy-MM-dd')."""
+    return col(c).between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
+
+
+def label_code(c: str | Column) -> Column:
+    """Alphabetical class code: Green 0, Red 1 (NULL for anything else)."""
+    x = col(c)
+    return F.when(x == F.lit(GREEN), F.lit(0)).when(x == F.lit(RED), F.lit(1))
+
+
+def code_label(c: str | Column) -> Column:
+    """Inverse of ``label_code``."""
+    x = col(c)
+    return F.when(x == 0, F.lit(GREEN)).when(x == 1, F.lit(RED))
+
+
+def minmax_scale(c: str | Column, lo: float, hi: float, over=None) -> Column:
+    """Rescale to [lo, hi] by the minimum and maximum over ``over`` (a window; all rows when None).
+
+    A constant column maps to ``lo``.
+    """
+    from pyspark.sql import Window
+
+    w = over if over is not None else Window.partitionBy()
+    x = col(c)
+    low, high = F.min(x).over(w), F.max(x).over(w)
+    span = high - low
+    return F.when(span == 0, F.lit(float(lo))).otherwise(F.lit(float(lo)) + (x - low) / span * F.lit(float(hi - lo)))

@@ -106,3 +106,27 @@ def rank_by(df: DataFrame, partition: Sequence[str], metric: str, name: str = "r
     w = Window.partitionBy(*partition, F.col(metric).isNull()).orderBy(F.col(metric).desc())
     fn = F.dense_rank() if dense else F.rank()
     return df.withColumn(name, F.when(F.col(metric).isNotNull(), fn.over(w)).cast("int"))
+
+
+def best_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    metric: str,
+    order_cols: Sequence[str],
+    maximize: bool = True,
+    ties: str = "first",
+) -> DataFrame:
+    """The best setting of a sweep per key: the first in ``order_cols`` order, or every tied one.
+
+    NULL metrics never win. ``ties="all"`` keeps every row equal to the best value.
+    """
+    if ties not in ("first", "all"):
+        raise ValueError("ties must be 'first' or 'all'")
+    m = F.col(metric)
+    rows = df.where(m.isNotNull())
+    best = (F.max(m) if maximize else F.min(m)).over(Window.partitionBy(*keys))
+    rows = rows.withColumn("_best", best).where(m == F.col("_best")).drop("_best")
+    if ties == "all":
+        return rows
+    first = Window.partitionBy(*keys).orderBy(*order_cols)
+    return rows.withColumn("_r", F.row_number().over(first)).where(F.col("_r") == 1).drop("_r")
