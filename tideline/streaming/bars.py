@@ -41,8 +41,10 @@ def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     return spark.readStream.schema(src.BAR_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _replace_partitions(rows: DataFrame, path: str, by: str) -> None:
-    (rows.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+def _replace_partitions(rows: DataFrame, path: str, by: str, shuffle: bool = True) -> None:
+    """Replace the partitions of ``path`` that ``rows`` hold; ``shuffle`` gathers each into one file."""
+    rows = rows.repartition(by) if shuffle else rows
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -64,7 +66,8 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
     bad = checked.where(F.col("reason").isNotNull()).select(
         "bar_id", "ticker", "trade_date", "batch_id", "loaded_at", "reason", F.lit(int(batch_id)).alias("micro_batch")
     )
-    _replace_partitions(bad, f"{store}/quarantine", "micro_batch")
+    # Not gathered: a micro-batch of many bad copies is written by all its tasks.
+    _replace_partitions(bad, f"{store}/quarantine", "micro_batch", shuffle=False)
 
     good = checked.where(F.col("reason").isNull()).drop("reason")
     # Tickers of one micro-batch: bounded by the micro-batch, not by the data.
