@@ -2,8 +2,9 @@
 
 Jobs that persist tables (the clean bar table, the daily table, merge state,
 stream checkpoints) write under the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; nothing here
-invents a machine-local folder.
+``spark.checkpoint.dir``. The setting is read from the session; when it is
+unset the session's warehouse folder is used, never a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
@@ -12,12 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables and checkpoints.
+
+    ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder) when
+    the cluster names one; otherwise a folder under the session's warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster), which then
+    also becomes the SparkContext's checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tideline_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -40,4 +48,5 @@ def materialize(df: DataFrame) -> DataFrame:
     training rows many times; reading them from the checkpoint spares every
     pass, and every executor lost mid-fit, a recomputation from the raw bars.
     """
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
