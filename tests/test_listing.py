@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tideline.plans import listing
+from tideline.plans import benchmark, listing
 from tideline.session import table_path
 from tests.oracle import check_against_sql
 
@@ -20,6 +20,13 @@ def test_matches_reference_sql(spark, name, which, request):
     check_against_sql(getattr(listing, name)(spark, tables), tables, name, KEYS[name])
 
 
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_excess_returns_match_reference_sql(spark, which, request):
+    tables = request.getfixturevalue(which)
+    df = benchmark.excess_weekly_returns(spark, tables)
+    check_against_sql(df, tables, "excess_weekly_returns", ["ticker", "year", "week_number"])
+
+
 def test_download_coverage_counts_every_delivered_row(spark, odd):
     got = listing.download_coverage(spark, odd).toPandas()
     bars = table_path(odd, "price_bars")
