@@ -16,7 +16,7 @@ from tideline.operators import features as ft
 from tideline.operators import knn
 from tideline.operators import metrics as mt
 from tideline.operators import parametric as pm
-from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, labelled
+from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, labelled_weeks
 
 Z = ("z_mean_return", "z_volatility")
 RAW = ("mean_return", "volatility")
@@ -26,7 +26,7 @@ SWEEP_P = (1.0, 1.5, 2.0)
 
 
 def scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.standardize_features(labelled(spark, tables_dir), TRAIN_YEAR, TEST_YEAR)
+    return ft.standardize_features(labelled_weeks(spark, tables_dir), TRAIN_YEAR, TEST_YEAR)
 
 
 def _split(z: DataFrame):
@@ -113,7 +113,7 @@ def _strategy_rows(lab: DataFrame, preds: DataFrame, name_col: str) -> DataFrame
 
 def knn_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following kNN (k = 3) predictions, next to true labels and buy-and-hold."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_weeks(spark, tables_dir)
     z = ft.standardize_features(lab, TRAIN_YEAR, TEST_YEAR)
     pred = knn_test_predictions(z)
     weeks = lab.where(F.col("year") == TEST_YEAR)
@@ -136,7 +136,7 @@ def walk_forward_knn(spark: SparkSession, tables_dir: str, first_year: int = 201
     Every week appears once as a training row (test_year = its year + 1) and
     once as a query row (test_year = its year); the pair is the model key.
     """
-    lab = labelled(spark, tables_dir)
+    lab = labelled_weeks(spark, tables_dir)
     as_train = lab.where(F.col("year").between(first_year, last_year)).withColumn("test_year", F.col("year") + 1).withColumn("_is_train", F.lit(True))
     as_test = lab.where(F.col("year").between(first_year + 1, last_year + 1)).withColumn("test_year", F.col("year")).withColumn("_is_train", F.lit(False))
     rows = as_train.unionByName(as_test)
@@ -183,11 +183,11 @@ def qda_predictions(z: DataFrame) -> DataFrame:
 
 
 def gaussian_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gaussian_nb_predictions(labelled(spark, tables_dir)).select(*WEEK, "label", "prediction")
+    return gaussian_nb_predictions(labelled_weeks(spark, tables_dir)).select(*WEEK, "label", "prediction")
 
 
 def zscore_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zscore_nb_predictions(labelled(spark, tables_dir)).select(*WEEK, "label", "posterior_green", "prediction")
+    return zscore_nb_predictions(labelled_weeks(spark, tables_dir)).select(*WEEK, "label", "posterior_green", "prediction")
 
 
 def lda_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +199,7 @@ def qda_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def regression_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = pm.regression_direction(labelled(spark, tables_dir), list(RAW), TRAIN_YEAR, TEST_YEAR)
+    out = pm.regression_direction(labelled_weeks(spark, tables_dir), list(RAW), TRAIN_YEAR, TEST_YEAR)
     return out.select(*WEEK, "label", "forecast", "prediction")
 
 
@@ -223,7 +223,7 @@ def keyed_model_predictions(lab: DataFrame) -> DataFrame:
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, rank the keyed classifiers by 2019 accuracy (dense rank, ties share)."""
-    preds = keyed_model_predictions(labelled(spark, tables_dir))
+    preds = keyed_model_predictions(labelled_weeks(spark, tables_dir))
     acc = mt.accuracy(preds, ["ticker", "model"])
     return mt.rank_by(acc, ["ticker"], "accuracy").select("ticker", "model", "n_scored", "accuracy", "rank")
 
@@ -236,7 +236,7 @@ def _model_curves(lab: DataFrame, preds: DataFrame) -> DataFrame:
 
 def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final 2019 balance for true labels, each keyed model and buy-and-hold; models and hold ranked."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_weeks(spark, tables_dir)
     preds = keyed_model_predictions(lab)
     models = _model_curves(lab, preds).withColumnRenamed("model", "strategy")
     weeks = lab.where(F.col("year") == TEST_YEAR)
@@ -252,7 +252,7 @@ def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nb_lda_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following naive Bayes, LDA and QDA predictions, with the buy-and-hold final."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_weeks(spark, tables_dir)
     z = ft.standardize_features(lab, TRAIN_YEAR, TEST_YEAR)
     parts = {
         "gaussian_nb": gaussian_nb_predictions(lab),

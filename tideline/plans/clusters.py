@@ -16,8 +16,7 @@ from tideline.operators import features as ft
 from tideline.operators import kmeans as km
 from tideline.operators import mllib_models as ml
 from tideline.plans.classify import RAW, WEEK, Z, scaled
-from tideline.plans.weekly import TRAIN_YEAR, labelled
-from tideline.session import materialize
+from tideline.plans.weekly import TRAIN_YEAR, labelled_weeks
 
 POOLED_K = 4
 POOLED_SEED = 677
@@ -29,7 +28,7 @@ MINKOWSKI_P = (1.0, 1.5, 2.0)
 
 def kmeans_weeks(spark: SparkSession, tables_dir: str, k: int = POOLED_K, seed: int = POOLED_SEED) -> DataFrame:
     """Euclidean k-means fitted on all tickers' scaled 2018 weeks; every 2018 and 2019 week gets a cluster."""
-    z = materialize(scaled(spark, tables_dir))
+    z = scaled(spark, tables_dir)
     model = ml.fit_kmeans(z.where(F.col("split") == "train"), list(Z), k, seed=seed, max_iter=POOLED_MAX_ITER)
     scored = model.transform(ml.assemble(z, list(Z)))
     return scored.select(*WEEK, "split", *Z, "label", F.col("prediction").cast("int").alias("cluster"))
@@ -41,7 +40,7 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str, k_values=ELBOW_K, seed: i
     k = 1 is the total sum of squares around the mean (MLlib needs k > 1).
     The training rows are checkpointed once and read by every fit.
     """
-    train = materialize(scaled(spark, tables_dir).where(F.col("split") == "train").select(*Z))
+    train = scaled(spark, tables_dir).where(F.col("split") == "train").select(*Z)
     costs = []
     for k in k_values:
         if k == 1:
@@ -76,7 +75,7 @@ def training_stats(weeks: DataFrame, train_year: int = TRAIN_YEAR) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, tables_dir: str, k: int = MINKOWSKI_K) -> DataFrame:
     """Per ticker and cluster (p = 2): number of 2018 weeks and the centroid in original units at 3 dp."""
-    weeks = labelled(spark, tables_dir)
+    weeks = labelled_weeks(spark, tables_dir)
     z = ft.standardize_features(weeks)
     cent = minkowski_centroids(z, k, (2.0,))
     stats = training_stats(weeks)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tideline.operators import backtest as bt
 from tideline.operators import forecast as fc
 from tideline.operators import trend as tr
-from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, daily, labelled
+from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, daily, labelled_weeks
 
 DEFAULT_WINDOW = 10
 KEYS = ["ticker", "year", "window"]
@@ -71,12 +71,12 @@ def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOW
 
 def rolling_poly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (degree, W) forecast of each week's close from the previous W weeks, across years."""
-    out = fc.rolling_poly(labelled(spark, tables_dir))
+    out = fc.rolling_poly(labelled_weeks(spark, tables_dir))
     return out.select("ticker", "degree", "window", "year", "week_number", "forecast", "prev_close")
 
 
 def poly_direction_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fc.direction_labels(fc.rolling_poly(labelled(spark, tables_dir)))
+    out = fc.direction_labels(fc.rolling_poly(labelled_weeks(spark, tables_dir)))
     return out.select("ticker", "degree", "window", "year", "week_number", "label", "prediction")
 
 
@@ -106,13 +106,13 @@ def _poly_sweep(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def poly_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training accuracy per (degree, W) on 2018; the first best W per degree scored on 2019 with warm-up."""
-    sweep, _ = _poly_sweep(labelled(spark, tables_dir))
+    sweep, _ = _poly_sweep(labelled_weeks(spark, tables_dir))
     return sweep.select("ticker", "degree", "window", "train_accuracy", "best", "test_accuracy")
 
 
 def poly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following each degree's best-window direction labels, with true-label and hold finals."""
-    lab = labelled(spark, tables_dir)
+    lab = labelled_weeks(spark, tables_dir)
     sweep, test_rows = _poly_sweep(lab)
     best = sweep.where(F.col("best")).select("ticker", "degree", "window", "best_window")
     weeks = lab.where(F.col("year") == TEST_YEAR)

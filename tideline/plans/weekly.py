@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import backtest as bt
 from tideline.operators import features as ft
-from tideline.session import job_dir, table_path
+from tideline.session import job_dir, materialize, table_path
 from tideline.sources import bars as src
 
 TRAIN_YEAR = 2018
@@ -40,6 +40,16 @@ def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.weekly_labels(weekly(spark, tables_dir))
 
 
+def labelled_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled weekly table, checkpointed into the shared folder.
+
+    Jobs that read labelled weeks in several branches (train and test
+    sides, several models, several strategies) start from this, so the chain
+    from raw bars runs once per job and its lineage ends here.
+    """
+    return materialize(labelled(spark, tables_dir))
+
+
 # --- ingestion -----------------------------------------------------------------------------
 
 
@@ -121,7 +131,7 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled(spark, tables_dir).where(F.col("year") == TEST_YEAR)
+    return labelled_weeks(spark, tables_dir).where(F.col("year") == TEST_YEAR)
 
 
 def label_equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
