@@ -1,6 +1,6 @@
 """k-means of weekly feature rows: pooled MLlib k-means and keyed Minkowski k-means.
 
-Pooled (``fit_pooled``): one MLlib ``KMeans`` over all tickers' rows; MLlib
+Pooled (``mllib_models.fit_kmeans``): one MLlib ``KMeans`` over all tickers' rows; MLlib
 runs the iterations as distributed aggregates, and the driver holds only the
 k centroids.
 
@@ -171,7 +171,7 @@ def total_sum_of_squares(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     squares = [F.sum(F.col(f) * F.col(f)).alias(f"q_{f}") for f in features]
     agg = rows.agg(F.count(F.lit(1)).alias("n"), *sums, *squares)
     cost = sum(
-        (F.col(f"q_{f}") - F.col(f"s_{f}") * F.col(f"s_{f}") / F.col("n") for f in features),
+        (F.col(f"q_{f}") - F.try_divide(F.col(f"s_{f}") * F.col(f"s_{f}"), F.col("n")) for f in features),
         F.lit(0.0),
     )
     return agg.select(F.lit(1).alias("k"), cost.alias("wcss"))

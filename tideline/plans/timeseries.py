@@ -91,12 +91,14 @@ def _poly_sweep(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
     def acc(df: DataFrame, name: str) -> DataFrame:
         scored = F.col("prediction").isNotNull()
         return df.groupBy(*keys).agg(
-            (F.count_if(scored & (F.col("prediction") == F.col("label"))) / F.count_if(scored)).alias(name)
+            F.try_divide(F.count_if(scored & (F.col("prediction") == F.col("label"))), F.count_if(scored)).alias(name)
         )
 
     tr_acc = acc(train_rows, "train_accuracy")
-    best = F.min_by("window", F.struct(-F.col("train_accuracy"), F.col("window"))).over(Window.partitionBy("ticker", "degree"))
-    tr_acc = tr_acc.withColumn("best_window", best).withColumn("best", F.col("window") == F.col("best_window"))
+    # A window with no scored week has no accuracy and never wins.
+    ranked = F.when(F.col("train_accuracy").isNotNull(), F.struct(-F.col("train_accuracy"), F.col("window")))
+    best = F.min_by("window", ranked).over(Window.partitionBy("ticker", "degree"))
+    tr_acc = tr_acc.withColumn("best_window", best).withColumn("best", F.coalesce(F.col("window") == F.col("best_window"), F.lit(False)))
     te_acc = acc(test_rows, "_test")
     sweep = tr_acc.join(te_acc, keys, "left").select(
         *keys, "train_accuracy", "best", F.when(F.col("best"), F.col("_test")).alias("test_accuracy"), "best_window"
