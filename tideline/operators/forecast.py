@@ -228,18 +228,20 @@ def _with_poly_at_zero(rows: DataFrame, xs: str, ys: str, degree: str, out: str)
     rows = rows.withColumn("_a1", _asum(x) / F.col("_n"))
     rows = rows.withColumn("_p1", F.transform(x, lambda v: v - F.col("_a1")))
     rows = rows.withColumn("_s1", _asum(F.transform("_p1", lambda v: v * v)))
-    rows = rows.withColumn("_a2", _asum(F.zip_with(x, F.col("_p1"), lambda u, p: u * p * p)) / F.col("_s1"))
+    # A window with too few distinct x values has a zero norm; try_divide turns
+    # the fit into NULL there instead of failing the job.
+    rows = rows.withColumn("_a2", F.try_divide(_asum(F.zip_with(x, F.col("_p1"), lambda u, p: u * p * p)), F.col("_s1")))
     rows = rows.withColumn("_b1", F.col("_s1") / F.col("_n"))
     rows = rows.withColumn("_p2", F.zip_with(x, F.col("_p1"), lambda u, p: (u - F.col("_a2")) * p - F.col("_b1")))
     rows = rows.withColumn("_s2", _asum(F.transform("_p2", lambda v: v * v)))
-    rows = rows.withColumn("_a3", _asum(F.zip_with(x, F.col("_p2"), lambda u, p: u * p * p)) / F.col("_s2"))
-    rows = rows.withColumn("_b2", F.col("_s2") / F.col("_s1"))
+    rows = rows.withColumn("_a3", F.try_divide(_asum(F.zip_with(x, F.col("_p2"), lambda u, p: u * p * p)), F.col("_s2")))
+    rows = rows.withColumn("_b2", F.try_divide(F.col("_s2"), F.col("_s1")))
     rows = rows.withColumn(
         "_p3", F.zip_with(F.zip_with(x, F.col("_p2"), lambda u, q: (u - F.col("_a3")) * q), F.col("_p1"), lambda t, p: t - F.col("_b2") * p)
     )
     rows = rows.withColumn("_s3", _asum(F.transform("_p3", lambda v: v * v)))
     y = F.col(ys)
-    coef = {j: _asum(F.zip_with(y, F.col(f"_p{j}"), lambda a, b: a * b)) / F.col(f"_s{j}") for j in (1, 2, 3)}
+    coef = {j: F.try_divide(_asum(F.zip_with(y, F.col(f"_p{j}"), lambda a, b: a * b)), F.col(f"_s{j}")) for j in (1, 2, 3)}
     rows = rows.withColumn("_c0", _asum(y) / F.col("_n"))
     for j in (1, 2, 3):
         rows = rows.withColumn(f"_c{j}", coef[j])
