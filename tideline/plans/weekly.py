@@ -55,17 +55,17 @@ def labelled_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_price_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the current-bar table (partitioned by ticker) and the quarantine; return the current bars."""
-    return src.ingest(spark, table_path(tables_dir, "price_bars"), job_dir(spark, "ingest", out_dir))
+    return src.ingest(spark, table_path(tables_dir, "price_bars"), job_dir(spark, "ingest", out_dir, tables_dir))
 
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return every delivered row that breaks a validation rule, with the first rule broken."""
-    return src.quarantine(spark, table_path(tables_dir, "price_bars"), job_dir(spark, "quarantine", out_dir))
+    return src.quarantine(spark, table_path(tables_dir, "price_bars"), job_dir(spark, "quarantine", out_dir, tables_dir))
 
 
 def daily_price_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the daily table partitioned by ticker and return it."""
-    path = f"{job_dir(spark, 'daily', out_dir)}/daily"
+    path = f"{job_dir(spark, 'daily', out_dir, tables_dir)}/daily"
     write_daily(daily(spark, tables_dir), path)
     return read_daily(spark, path)
 
@@ -164,7 +164,7 @@ def label_vs_hold_backtest(spark: SparkSession, tables_dir: str, out_dir: str |
     Each stage is read back from its written table, so a lost executor
     recomputes from the last written stage instead of from the raw scan.
     """
-    root = job_dir(spark, "label_vs_hold", out_dir)
+    root = job_dir(spark, "label_vs_hold", out_dir, tables_dir)
     bars = delivered_bars(spark, tables_dir)
     src.write_current_bars(src.current_bars(bars), f"{root}/current_bars")
     cur = src.read_current_bars(spark, f"{root}/current_bars")

@@ -9,6 +9,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -29,11 +31,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for one job's tables: ``out_dir`` when given, else ``<shared root>/tideline/<job>``."""
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, tables_dir: str | None = None) -> str:
+    """Folder for one job's tables: ``out_dir`` when given, else under the shared root.
+
+    The default is ``<shared root>/tideline/<job>/<input digest>``: runs over
+    different input folders never write into each other's tables, and a
+    rerun over the same input finds its own.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_root(spark)}/tideline/{job}"
+    if tables_dir is None:
+        return f"{shared_root(spark)}/tideline/{job}"
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/tideline/{job}/{digest}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
