@@ -86,3 +86,11 @@ def test_poly_map_gives_the_kernel():
     a, b = np.array([0.3, -1.2]), np.array([2.0, 0.5])
     phi = lambda v: 0.5 * np.array([v[0] ** 2, math.sqrt(2) * v[0] * v[1], v[1] ** 2])
     assert phi(a) @ phi(b) == pytest.approx((0.5 * a @ b) ** 2)
+
+
+def test_rbf_predictions_follow_their_margins(spark, sf001):
+    from tideline.plans import models
+
+    out = models.svm_rbf(spark, sf001).toPandas()
+    assert len(out) > 0
+    assert (out.prediction == np.where(out.margin > 0, "Red", "Green")).all()
