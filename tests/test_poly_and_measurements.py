@@ -85,3 +85,11 @@ def test_holdout_split_depends_only_on_seed_and_id(spark, odd, sf01):
     assert len(shared) > 0
     assert (a[shared] == b[shared]).all()
     assert abs((a == "test").mean() - 0.5) < 0.05
+
+
+def test_drop_report_accounts_for_every_row(spark, odd):
+    raw = pd.read_parquet(table_path(odd, "measurements"))
+    report = ms.measurement_drop_report(spark, odd).toPandas().set_index("cause")["count"]
+    kept = ms.load_measurements(spark, odd).count()
+    assert int(report.sum()) + kept == len(raw)
+    assert int(report.get("null_species", 0)) == int(raw.species.isna().sum())
