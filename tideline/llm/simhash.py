@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.buffers import read_table, slices
+from tideline.llm.cells import deal_cells
 from tideline.llm.components import connected_components
 from tideline.session import materialize
 
@@ -102,18 +103,9 @@ def fingerprint_links(marked: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     point = F.expr(f"((fingerprint | shiftrightunsigned(fingerprint, 1)) & {_ODD_BITS}L) | shiftleft(fingerprint & shiftrightunsigned(fingerprint, 1) & {_ODD_BITS}L, 1)")
     cells = F.array(*(F.struct(F.lit(i).alias("choice"), point.bitwiseAND(F.lit(m)).alias("place")) for i, m in enumerate(_block_masks(max_bits))))
     placed = marked.select("doc_id", "fingerprint", F.explode(cells).alias("cell")).select("doc_id", "fingerprint", "cell.*")
-    # A cell of n parts is compared as pairs of parts; most cells have one.
-    crowded = placed.groupBy("choice", "place").count().where(F.col("count") > CELL_PART)
-    parts = F.coalesce(F.ceil(F.col("count") / CELL_PART), F.lit(1)).cast("int")
-    own = F.pmod(F.hash("fingerprint"), F.col("parts"))
-    dealt = (
-        placed.join(crowded, ["choice", "place"], "left")
-        .withColumn("parts", parts)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
     together = (
-        dealt.groupBy("choice", "place", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        deal_cells(placed, ["choice", "place"], "fingerprint", CELL_PART)
+        .groupBy("choice", "place", "i", "j")
         .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("fingerprint").alias("found"))
         .where(F.size("ids") > 1)
         .select("ids", "found")
