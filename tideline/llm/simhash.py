@@ -135,6 +135,15 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def remove_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with only the smallest doc_id of each near-duplicate group; all columns stay.
+
+    Rows without doc_id stay, and so do repeated rows of a document that stays.
+    """
+    groups = near_duplicates(docs, words, max_bits)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents")).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

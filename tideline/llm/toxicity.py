@@ -168,11 +168,21 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMP
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id and score (probability that the text is toxic) of every document; a null text counts as empty."""
+    return _scored(docs.select("doc_id", F.col("text").cast("string").alias("text")), model).select("doc_id", "score")
+
+
+def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``rows`` with the column score in place of text."""
     if model.trees is None:
-        return docs.select("doc_id", F.lit(float(model.base_rate)).alias("score"))
-    rows = text_features(docs.select("doc_id", F.col("text").cast("string").alias("text")), model.lexicon)
-    scored = model.probabilities.transform(_margin(model.trees, rows))
-    return scored.select("doc_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        return rows.withColumn("score", F.lit(float(model.base_rate))).drop("text")
+    scored = model.probabilities.transform(_margin(model.trees, text_features(rows, model.lexicon)))
+    return scored.withColumn("score", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)))
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the documents that score ``threshold`` or more; all columns stay."""
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col("text").cast("string").alias("text"))
+    return _scored(rows, model).where(F.col("score") < threshold).select("document.*")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
