@@ -2,9 +2,7 @@
 
 Jobs that persist tables (the clean bar table, the daily table, merge state,
 stream checkpoints) write under the shared folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; when it is
-unset the session's warehouse folder is used, never a machine-local
-temporary folder.
+``spark.checkpoint.dir``. The setting is read from the session.
 """
 
 from __future__ import annotations
@@ -17,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder) when
-    the cluster names one; otherwise a folder under the session's warehouse
-    (``spark.sql.warehouse.dir``, shared storage on a cluster), which then
-    also becomes the SparkContext's checkpoint folder.
+    This is ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).
+    On a cluster one of them must be set. Under a local master, where all tasks
+    share one machine, a folder in the session's warehouse serves instead and
+    becomes the SparkContext's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_tideline_checkpoints"
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tideline_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
