@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from tideline.llm.buffers import ranges, read_table, slices, text_bytes
 
 LENGTH = 50
 GRAM = 20
+#: Parts of a bucket, for which suffix arrays are built one after the other.
+PARTS = 16
 #: Stands for "several documents" where a doc_id is expected.
 _SEVERAL = np.iinfo(np.int64).min
 _CHUNK = 4 << 20
@@ -104,6 +107,23 @@ def _read(table: pa.Table, name: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
+def _windows(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``_AROUND`` bytes from every start, with zeros beyond the size."""
+    padded = np.concatenate([data, np.zeros(_AROUND, np.uint8)])
+    out = np.lib.stride_tricks.sliding_window_view(padded, _AROUND)[starts]
+    out[np.arange(_AROUND) >= sizes[:, None]] = 0
+    return out
+
+
+def earliest_copies(around: np.ndarray, sizes: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which rows have no equal row of an earlier document."""
+    whole = np.concatenate([sizes[:, None].astype(np.uint8), around], axis=1)
+    _, group = np.unique(whole.view(f"S{_AROUND + 1}").ravel(), return_inverse=True)
+    earliest = np.full(group.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, group, doc)
+    return doc == earliest[group]
+
+
 def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     """doc_id and key of every anchor that at least two documents have."""
 
@@ -182,9 +202,7 @@ def maximal_repeats(text: np.ndarray, sizes: np.ndarray, doc: np.ndarray) -> tup
     start = ranges(np.zeros(len(sizes), np.int64), count)
     left = np.where(start > 0, text[np.maximum(begin[row] + start - 1, 0)].astype(np.int64), -1 - np.arange(len(row)))
     rest = sizes[row] - start
-    padded = np.concatenate([text, np.zeros(_AROUND, np.uint8)])
-    suffix = np.lib.stride_tricks.sliding_window_view(padded, _AROUND)[begin[row] + start]
-    suffix[np.arange(_AROUND) >= rest[:, None]] = 0
+    suffix = _windows(text, begin[row] + start, rest)
     order = np.argsort(suffix.view(f"S{_AROUND}").ravel(), kind="stable")
     suffix, rest, left, row, start = suffix[order], rest[order], left[order], row[order], start[order]
     common = np.zeros(len(order), np.int64)
@@ -227,9 +245,9 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """doc_id, start and end (bytes) of passages that also occur in a document with a smaller doc_id.
 
     ``docs`` has a unique integer doc_id and text. Spans of a document may touch or overlap; together
-    they cover exactly the repeated bytes. ``buckets`` defaults to eight for each shuffle partition.
+    they cover exactly the repeated bytes. ``buckets`` defaults to the number of shuffle partitions.
     """
-    buckets = buckets or 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select("doc_id", "text")
     marked = shared_anchors(source.where(F.col("doc_id").isNotNull()), buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
@@ -244,14 +262,9 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
             if not len(key):
                 continue
             doc, size = batch["doc_id"].to_numpy(zero_copy_only=False)[row], last - first + LENGTH
-            around = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(_AROUND, np.uint8)]), _AROUND)[first]
-            around[np.arange(_AROUND) >= size[:, None]] = 0
+            around = _windows(data, first, size)
             # Equal surroundings within the slice: only the earliest document's go on.
-            whole = np.concatenate([size[:, None].astype(np.uint8), around], axis=1)
-            _, group = np.unique(whole.view(f"S{_AROUND + 1}").ravel(), return_inverse=True)
-            earliest = np.full(group.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(earliest, group, doc)
-            later = doc > earliest[group]
+            later = ~earliest_copies(around, size, doc)
             start = first - offsets[row]
             known = merge_spans(doc[later], start[later], (start + size)[later])
             go = np.flatnonzero(~later)
@@ -263,23 +276,30 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
             low, high = np.searchsorted(bucket, used), np.searchsorted(bucket, used, "right")
             cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(low, high)], pa.binary())
             at = np.concatenate([[0], ends])
-            pieces = pa.array([text[at[a] : at[b]].tobytes() for a, b in zip(low, high)], pa.binary())
+            pieces = pa.array([zstandard.compress(text[at[a] : at[b]].tobytes(), 1) for a, b in zip(low, high)], pa.binary())
             along = pa.array([known[known[:, 0] % buckets == k].tobytes() if len(known) else b"" for k in used], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used.astype(np.int32)), cut(doc[go].astype("<i8")), cut(start[go].astype("<i8")), cut(size[go].astype(np.uint8)), pieces, along],
-                ["bucket", "docs", "starts", "sizes", "text", "known"],
+                [pa.array(used.astype(np.int32)), cut(doc[go].astype("<i8")), cut(start[go].astype("<i8")), cut(size[go].astype(np.uint8)), cut((key[go] % PARTS).astype(np.uint8)), pieces, along],
+                ["bucket", "docs", "starts", "sizes", "parts", "text", "known"],
             )
 
     def compare(table: pa.Table) -> pa.Table:
         doc, start, size = _read(table, "docs", "<i8"), _read(table, "starts", "<i8"), _read(table, "sizes", "u1").astype(np.int64)
-        row, place, length = maximal_repeats(_read(table, "text", "u1"), size, doc)
-        known = _read(table, "known", "<i8").reshape(-1, 3)
-        begin = start[row] + place
-        spans = np.concatenate([merge_spans(doc[row], begin, begin + length), known])
+        text = np.frombuffer(b"".join(zstandard.decompress(x) for x in table["text"].to_pylist()), np.uint8)
+        begin, part = np.cumsum(size) - size, _read(table, "parts", "u1")
+        found = [_read(table, "known", "<i8").reshape(-1, 3)]
+        for k in range(PARTS):
+            at = np.flatnonzero(part == k)
+            first = earliest_copies(_windows(text, begin[at], size[at]), size[at], doc[at])
+            copies, at = at[~first], at[first]
+            row, place, length = maximal_repeats(text[ranges(begin[at], size[at])], size[at], doc[at])
+            row, place = at[row], start[at[row]] + place
+            found.append(np.stack([np.append(doc[row], doc[copies]), np.append(place, start[copies]), np.append(place + length, start[copies] + size[copies])], axis=1))
+        spans = merge_spans(*np.concatenate(found).T)
         return pa.table({"doc_id": spans[:, 0], "start": spans[:, 1], "end": spans[:, 2]})
 
     # Both joins of texts shuffle them alike, so Spark does it once.
-    around = source.join(marked, "doc_id", "left").mapInArrow(surroundings, "bucket int, docs binary, starts binary, sizes binary, text binary, known binary")
+    around = source.join(marked, "doc_id", "left").mapInArrow(surroundings, "bucket int, docs binary, starts binary, sizes binary, parts binary, text binary, known binary")
     return around.groupBy("bucket").applyInArrow(compare, "doc_id long, start long, end long")
 
 
