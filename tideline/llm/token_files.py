@@ -43,11 +43,10 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        key = (symbols[:-1] << 32) | symbols[1:]
         # Count hashed pairs first; only buckets with enough pairs are sorted.
         bucket = (symbols[:-1] * 0x9E3779B1 + symbols[1:] * 0x85EBCA77) >> 7 & (_BUCKETS - 1)
         frequent = np.flatnonzero(np.bincount(bucket, minlength=_BUCKETS)[bucket] >= LEAST_COUNT)
-        found, kind, counts = np.unique(key[frequent], return_inverse=True, return_counts=True)
+        found, kind, counts = np.unique(symbols[frequent] << 32 | symbols[frequent + 1], return_inverse=True, return_counts=True)
         chosen = np.argsort(-counts, kind="stable")[:PAIRS]
         chosen = chosen[counts[chosen] >= LEAST_COUNT]
         if not len(chosen):
@@ -60,7 +59,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
         place = np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]
         at, rule = at[place % 2 == 0], rule[place % 2 == 0]
         symbols[at] = first + len(expansion) + rule
-        symbols = np.delete(symbols, at + 1)
+        left = np.ones(len(symbols), bool)
+        left[at + 1] = False
+        symbols = symbols[left]
         made = np.stack([found[chosen] >> 32, found[chosen] & 0xFFFFFFFF], axis=1)
         sizes = np.concatenate([np.ones(first, np.int64), expansion])
         pairs.append(made)

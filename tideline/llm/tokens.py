@@ -3,7 +3,8 @@
 A text's ids are those of its space-delimited units put together, because
 neither byte-level nor word-level BPE merges across the start of a unit. Each
 Python worker therefore keeps the ids of units it has met and runs the
-tokenizer only on new ones.
+tokenizer only on new ones. A new unit of plain letters is one word for the
+tokenizer's model, so it skips the steps before the model.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +24,24 @@ from tideline.llm.buffers import ranges
 MEMORY_UNITS = 1 << 20
 
 # White space goes with what follows it if it is one space, as the tokenizers themselves split it.
-_UNITS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Latin letters up to white space or a common mark are units of their own, so marks don't multiply them.
+_UNITS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[\s.,;:!?|$%&#*]|$)| ?\S+|\s+(?!\S)|\s+")
+_LETTERS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Characters that Python counts as white space and the tokenizers don't.
 _UNLIKE = "[\x1c-\x1f]"
 
 
+def _byte_characters() -> dict[int, str]:
+    """How byte-level BPE writes the UTF-8 bytes of a character, for " " and Latin letters.
+
+    Printable bytes stand for themselves, the others for the characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    names = {b: chr(b) if b in printable else chr(256 + others.index(b)) for b in range(256)}
+    return {c: "".join(names[b] for b in chr(c).encode()) for c in (32, *range(65, 256))}
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The text of tokenizer file ``name`` in ``folder`` (default: the folder TOKENIZER_DIR names)."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -40,6 +55,11 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = re.compile("|".join([_UNLIKE, *special]))  # texts with any of these are encoded whole
+        # How the tokenizer hands plain words to its model: as they are, or in lower case without the space.
+        table, sample = _byte_characters(), [" Word", "Été", " straße", "ÀÞa"]
+        ways = [lambda u: u.translate(table), lambda u: u.strip().lower().translate(table)]
+        same = lambda way: all([t.id for t in self.tokenizer.model.tokenize(way(u))] == self.tokenizer.encode(u, add_special_tokens=False).ids for u in sample)
+        self.way = next(filter(same, ways), None)
         self.forget()
 
     def forget(self) -> None:
@@ -47,9 +67,14 @@ class Encoder:
         self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def learn(self, units: list[str]) -> None:
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        plain = [u for u in units if self.way and _LETTERS.fullmatch(u)]
+        model = self.tokenizer.model
+        coded = [[t.id for t in model.tokenize(self.way(u))] for u in plain]
+        others = sorted(set(units).difference(plain))
+        coded += [x.ids for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        units = plain + others
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in coded)])
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, coded), np.int64, len(coded))])
 
     def encode(self, texts: list[str | None], end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +86,9 @@ class Encoder:
         units = [[x] if self.whole.search(x) else _UNITS.findall(x) for x in (t or "" for t in texts)]
         new = set().union(*units).difference(self.known)
         if new:
-            self.learn(sorted(new))
+            self.learn(list(new))
         counts = np.fromiter(map(len, units), np.int64, len(units))
-        at = np.fromiter((self.known[u] for x in units for u in x), np.int64, int(counts.sum()))
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(units)), np.int64, int(counts.sum()))
         sizes = self.sizes[at]
         begins = np.cumsum(self.sizes) - self.sizes
         text_of = np.repeat(np.arange(len(texts)), counts)
