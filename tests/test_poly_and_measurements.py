@@ -93,3 +93,11 @@ def test_drop_report_accounts_for_every_row(spark, odd):
     kept = ms.load_measurements(spark, odd).count()
     assert int(report.sum()) + kept == len(raw)
     assert int(report.get("null_species", 0)) == int(raw.species.isna().sum())
+
+
+def test_white_space_and_case_of_species_do_not_matter(spark):
+    from tideline.sources import measurements
+
+    rows = [(k, 1.0, 1.0, 1.0, 1.0, s) for k, s in enumerate(["Iris-nivea\t", "\nIris-NIVEA", " iris-nivea \r\n"])]
+    got = measurements.clean_measurements(spark.createDataFrame(rows, measurements.SCHEMA)).collect()
+    assert [r.species for r in got] == ["Iris-nivea"] * 3

@@ -12,6 +12,7 @@ import pytest
 
 from tideline.operators import features as ft
 from tideline.sources import bars as src
+from tideline.sources import versions
 from tideline.streaming import bars as streaming
 
 
@@ -82,3 +83,22 @@ def test_a_restart_without_new_files_changes_nothing(spark, scratch):
     after = streaming.current_bars(spark, store).toPandas().sort_values(["ticker", "trade_date"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(before, after)
     assert len(after) == 6
+
+
+def test_a_stop_before_publishing_is_made_good_by_the_restart(spark, scratch, monkeypatch):
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("landing", "store", "checkpoint"))
+    _drop(spark, FIRST, landing)
+    streaming.start(streaming.read_bar_stream(spark, landing), store, ckpt).awaitTermination()
+    _drop(spark, SECOND, landing)
+
+    def stopped(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(versions, "publish", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        streaming.start(streaming.read_bar_stream(spark, landing), store, ckpt).awaitTermination()
+    monkeypatch.undo()
+    assert streaming.current_bars(spark, store).count() == 6
+    streaming.start(streaming.read_bar_stream(spark, landing), store, ckpt).awaitTermination()
+    want = src.current_bars(spark.createDataFrame(FIRST + SECOND, src.BAR_SCHEMA))
+    assert sorted(streaming.current_bars(spark, store).collect()) == sorted(want.collect())

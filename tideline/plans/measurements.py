@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.operators import mllib_models as ml
-from tideline.session import materialize, table_path
+from tideline.session import job_dir, materialize, table_path
 from tideline.sources import measurements as ms
 
 MAX_PARALLEL_FITS = 4
@@ -20,21 +20,32 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Usable samples with canonical species, one row per sample_id."""
+    """Usable samples with canonical species, one row per sample_id.
+
+    Also writes how many rows were dropped by cause; ``measurement_drop_report`` returns that table.
+    """
+    measurement_drop_report(spark, tables_dir)
+    return clean_measurements(spark, tables_dir)
+
+
+def clean_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The samples that ``load_measurements`` returns, without the report."""
     return ms.clean_measurements(_raw(spark, tables_dir))
 
 
 def measurement_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows dropped by load_measurements, counted by cause."""
-    return ms.drop_report(_raw(spark, tables_dir))
+    """Rows dropped by load_measurements, counted by cause and written to the job's folder."""
+    path = f"{job_dir(spark, 'measurements', tables_dir=tables_dir)}/dropped"
+    ms.drop_report(_raw(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def one_vs_rest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ms.one_vs_rest(load_measurements(spark, tables_dir))
+    return ms.one_vs_rest(clean_measurements(spark, tables_dir))
 
 
 def holdout_split(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
-    return ms.holdout_split(load_measurements(spark, tables_dir), seed)
+    return ms.holdout_split(clean_measurements(spark, tables_dir), seed)
 
 
 def one_vs_rest_ablation(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
@@ -45,7 +56,7 @@ def one_vs_rest_ablation(spark: SparkSession, tables_dir: str, seed: int = 0) ->
     rows, so a few run concurrently from a small thread pool (the number of
     fits is fixed by the species and features, not by the data).
     """
-    clean = load_measurements(spark, tables_dir)
+    clean = clean_measurements(spark, tables_dir)
     rows = ms.one_vs_rest(clean).join(clean, "sample_id").withColumn("_test", ms.holdout_flag(seed))
     rows = materialize(rows.withColumn("_y", (F.col("target") == 1).cast("double")))
     train = rows.where(~F.col("_test"))

@@ -28,7 +28,7 @@ def read_measurements_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def canonical_species() -> F.Column:
     """Species trimmed and matched case-insensitively to a canonical name; NULL when unknown."""
-    s = F.lower(F.trim(F.col("species")))
+    s = F.lower(F.regexp_replace("species", r"(?U)^\s+|\s+$", ""))
     out = F.lit(None).cast("string")
     for name in reversed(SPECIES):
         out = F.when(s == F.lit(name.lower()), F.lit(name)).otherwise(out)

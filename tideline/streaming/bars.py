@@ -12,26 +12,27 @@ by ticker under one store folder; every micro-batch
    their stored current bars (a restated bar changes its own day and the
    next day's return, and the weeks holding them).
 
-Every write replaces partitions, keyed by batch id or ticker, with rows that
-depend only on the input, so replaying a micro-batch after a restart writes
-the same rows again: with the query's checkpoint (offsets and commits) the
-tables end up as if every row had been processed exactly once. A ticker's
-partition holds at most one row per trading day, so rebuilding it is bounded
-by the calendar.
+The three tables are versioned (``tideline.sources.versions``): a micro-batch
+writes new versions of the tickers it touched and publishes them last, so a
+stop never loses stored rows. A replayed micro-batch derives the same rows
+again. With the query's checkpoint (offsets and commits) the tables end up as
+if every row had been processed exactly once. A ticker holds at most one row
+per trading day, so rebuilding it is bounded by the calendar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators import features as ft
+from tideline.session import materialize
 from tideline.sources import bars as src
+from tideline.sources import versions
 
 TABLES = ("bars", "daily", "weekly")
 
@@ -41,21 +42,6 @@ def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
     return spark.readStream.schema(src.BAR_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _replace_partitions(rows: DataFrame, path: str, by: str, shuffle: bool = True) -> None:
-    """Replace the partitions of ``path`` that ``rows`` hold; ``shuffle`` gathers each into one file."""
-    rows = rows.repartition(by) if shuffle else rows
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-
-
-def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return None
-
-
 STORED_BARS_SCHEMA = T.StructType([src.BAR_SCHEMA[c] for c in (*src.CURRENT_COLUMNS, "bar_id")])
 
 
@@ -66,19 +52,18 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
     bad = checked.where(F.col("reason").isNotNull()).select(
         "bar_id", "ticker", "trade_date", "batch_id", "loaded_at", "reason", F.lit(int(batch_id)).alias("micro_batch")
     )
-    # Not gathered: a micro-batch of many bad copies is written by all its tasks.
-    _replace_partitions(bad, f"{store}/quarantine", "micro_batch", shuffle=False)
+    # The folder of a micro-batch depends on that micro-batch only, so a replay may write it again.
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("micro_batch").parquet(f"{store}/quarantine")
 
     good = checked.where(F.col("reason").isNull()).drop("reason")
-    # Tickers of one micro-batch: bounded by the micro-batch, not by the data.
-    touched = [r[0] for r in good.select("ticker").distinct().collect()]
-    if not touched:
+    touched = materialize(good.select("ticker").distinct())
+    if touched.isEmpty():
         return
     columns = (*src.CURRENT_COLUMNS, "bar_id")
     rows = good.select(*columns)
-    stored = _stored(spark, f"{store}/bars", STORED_BARS_SCHEMA)
+    stored = versions.read(spark, STORED_BARS_SCHEMA, f"{store}/bars")
     if stored is not None:
-        rows = rows.unionByName(stored.select(*columns).where(F.col("ticker").isin(touched)))
+        rows = rows.unionByName(stored.select(*columns).join(touched, "ticker", "left_semi"))
     payload = F.struct(*[F.col(c) for c in columns if c not in ("ticker", "trade_date")])
     merged = (
         rows.groupBy("ticker", "trade_date")
@@ -86,19 +71,16 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         .select("ticker", "trade_date", "r.*")
         .select(*columns)
     )
-    # Dynamic overwrite swaps only the touched partitions at job commit, so the
-    # job may read the partitions it replaces.
-    _replace_partitions(merged, f"{store}/bars", "ticker")
+    versions.replace_tickers(merged, f"{store}/bars")
     if "daily" not in tables and "weekly" not in tables:
         return
 
-    current = spark.read.schema(STORED_BARS_SCHEMA).parquet(f"{store}/bars").where(F.col("ticker").isin(touched))
-    daily_rows = ft.daily_table(current.select(*src.CURRENT_COLUMNS))
+    daily_rows = ft.daily_table(current_bars(spark, store).join(touched, "ticker", "left_semi"))
     if "daily" in tables:
-        _replace_partitions(daily_rows, f"{store}/daily", "ticker")
-        daily_rows = daily(spark, store).where(F.col("ticker").isin(touched))
+        versions.replace_tickers(daily_rows, f"{store}/daily")
+        daily_rows = daily(spark, store).join(touched, "ticker", "left_semi")
     if "weekly" in tables:
-        _replace_partitions(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly", "ticker")
+        versions.replace_tickers(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly")
 
 
 def start(
@@ -126,13 +108,13 @@ def start(
 
 def current_bars(spark: SparkSession, store: str) -> DataFrame:
     """The stored current bar per (ticker, trade_date), as the one-shot ingest returns it."""
-    return spark.read.schema(STORED_BARS_SCHEMA).parquet(f"{store}/bars").select(*src.CURRENT_COLUMNS)
+    return versions.read(spark, STORED_BARS_SCHEMA, f"{store}/bars").select(*src.CURRENT_COLUMNS)
 
 
 def daily(spark: SparkSession, store: str) -> DataFrame:
     from tideline.plans.weekly import daily_schema
 
-    return spark.read.schema(daily_schema()).parquet(f"{store}/daily").select(*ft.DAILY_COLUMNS)
+    return versions.read(spark, daily_schema(), f"{store}/daily").select(*ft.DAILY_COLUMNS)
 
 
 WEEKLY_SCHEMA = T.StructType(
@@ -141,7 +123,7 @@ WEEKLY_SCHEMA = T.StructType(
 
 
 def weekly(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(WEEKLY_SCHEMA).parquet(f"{store}/weekly").select(*ft.WEEKLY_COLUMNS)
+    return versions.read(spark, WEEKLY_SCHEMA, f"{store}/weekly").select(*ft.WEEKLY_COLUMNS)
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
