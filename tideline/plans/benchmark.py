@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.plans.weekly import weekly
+from tideline.session import materialize
 
 BENCHMARK = "BMK00"
 
@@ -22,7 +23,8 @@ def excess_weekly_returns(spark: SparkSession, tables_dir: str, benchmark: str =
     ``beat`` is true when the ticker's mean return is above the benchmark's.
     Weeks in which the benchmark has no row, and the benchmark itself, are left out.
     """
-    weeks = weekly(spark, tables_dir)
+    # Both sides of the join come from one checkpoint, so the raw bars are read once.
+    weeks = materialize(weekly(spark, tables_dir))
     bench = weeks.where(F.col("ticker") == benchmark).select(
         "year", "week_number", F.col("mean_return").alias("bench_mean_return")
     )
