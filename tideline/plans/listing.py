@@ -1,15 +1,15 @@
 """Jobs on the securities listing and the download log: the current listing,
-Green-week shares by sector, and what each download delivered.
+Green-week shares by sector, what each download delivered, and what to fetch again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import GREEN, clean_ticker, safe_div
 from tideline.plans.weekly import labelled
-from tideline.session import table_path
+from tideline.session import materialize, table_path
 from tideline.sources import bar_store
 from tideline.sources import bars as src
 from tideline.sources import listing as lst
@@ -87,3 +87,29 @@ def download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             "last_date",
         )
     )
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the date ranges in which the market traded but the ticker has no valid bar.
+
+    A ticker is expected on each market day from its listing to the day before its delisting.
+    ``n_invalid`` of a range's days were delivered, but only with invalid rows. The market's
+    calendar has one row per trading day and is sent to all tasks.
+    """
+    bars = src.with_validation(src.read_price_bars(spark, table_path(tables_dir, "price_bars")))
+    delivered = materialize(bars.groupBy("ticker", "trade_date").agg(F.bool_or(F.col("reason").isNull()).alias("valid")))
+    market = delivered.where("valid").select("trade_date").distinct()
+    market = materialize(market.withColumn("position", F.row_number().over(Window.orderBy("trade_date"))))
+    first, last = market.agg(F.min("trade_date"), F.max("trade_date")).first()
+    start = F.greatest("listed_on", F.lit(first).cast("date"))
+    end = F.least(F.date_sub("delisted_on", 1), F.lit(last).cast("date"))
+    listed = current_securities(spark, tables_dir).select("ticker", start.alias("start"), end.alias("end")).where("start <= end")
+    expected = listed.select("ticker", F.explode(F.sequence("start", "end")).alias("trade_date")).join(F.broadcast(market), "trade_date")
+    missing = expected.join(delivered, ["ticker", "trade_date"], "left").where("valid IS NULL OR NOT valid")
+    run = F.col("position") - F.row_number().over(Window.partitionBy("ticker").orderBy("position"))
+    return missing.withColumn("run", run).groupBy("ticker", "run").agg(
+        F.min("trade_date").alias("gap_start"),
+        F.max("trade_date").alias("gap_end"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.count("valid").alias("n_invalid"),
+    ).drop("run")
