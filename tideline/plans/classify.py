@@ -7,7 +7,7 @@ adds rows, never jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.columns import GREEN, RED
@@ -17,6 +17,7 @@ from tideline.operators import knn
 from tideline.operators import metrics as mt
 from tideline.operators import parametric as pm
 from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, labelled_weeks
+from tideline.session import materialize
 
 Z = ("z_mean_return", "z_volatility")
 RAW = ("mean_return", "volatility")
@@ -66,14 +67,15 @@ def knn_sweep(spark: SparkSession, tables_dir: str, k_values=SWEEP_K, p_values=S
     Neighbours are ranked once per p up to the largest k; every k of the
     grid is a vote over a prefix of those ranks.
     """
-    z = scaled(spark, tables_dir)
+    return knn_accuracies(scaled(spark, tables_dir), k_values, p_values)
+
+
+def knn_accuracies(z: DataFrame, k_values=SWEEP_K, p_values=SWEEP_P) -> DataFrame:
     train, test = _split(z)
     tr = knn.knn_predict(train, train, ["ticker"], list(Z), k_values, p_values, tie="nearest")
     te = knn.knn_predict(train, test, ["ticker"], list(Z), k_values, p_values, tie="nearest")
     tr_acc = mt.accuracy(tr.join(train.select(*WEEK, "label"), WEEK), ["ticker", "p", "k"]).withColumnRenamed("accuracy", "train_accuracy")
     te_acc = mt.accuracy(te.join(test.select(*WEEK, "label"), WEEK), ["ticker", "p", "k"]).select("ticker", "p", "k", F.col("accuracy").alias("_test"))
-    from pyspark.sql import Window
-
     best = F.col("train_accuracy") == F.max("train_accuracy").over(Window.partitionBy("ticker", "p"))
     out = tr_acc.withColumn("best", best).join(te_acc, ["ticker", "p", "k"], "left")
     return out.select("ticker", "p", "k", "train_accuracy", "best", F.when(F.col("best"), F.col("_test")).alias("test_accuracy"))
@@ -234,22 +236,43 @@ def _model_curves(lab: DataFrame, preds: DataFrame) -> DataFrame:
     return bt.label_equity(rows, ["ticker", "model"], label_col="prediction")
 
 
-def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final 2019 balance for true labels, each keyed model and buy-and-hold; models and hold ranked."""
-    lab = labelled_weeks(spark, tables_dir)
-    preds = keyed_model_predictions(lab)
+def _final_balances(lab: DataFrame, preds: DataFrame) -> DataFrame:
+    """Final 2019 balance (2 dp) per ticker for true labels, each model's predictions and buy-and-hold."""
     models = _model_curves(lab, preds).withColumnRenamed("model", "strategy")
     weeks = lab.where(F.col("year") == TEST_YEAR)
     true_c = bt.label_equity(weeks, ["ticker"]).withColumn("strategy", F.lit("true_labels"))
     hold = bt.buy_and_hold(weeks, ["ticker"]).withColumn("strategy", F.lit("buy_and_hold"))
     cols = ["ticker", "strategy", "week_number", "balance"]
     curves = models.select(*cols).unionByName(true_c.select(*cols)).unionByName(hold.select(*cols))
-    final = bt.final_balance(curves, ["ticker", "strategy"]).withColumn("final_balance", F.rint(F.col("final_balance") * 100.0) / 100.0)
+    return bt.final_balance(curves, ["ticker", "strategy"]).withColumn("final_balance", F.rint(F.col("final_balance") * 100.0) / 100.0)
+
+
+def strategy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final 2019 balance for true labels, each keyed model and buy-and-hold; models and hold ranked."""
+    lab = labelled_weeks(spark, tables_dir)
+    final = _final_balances(lab, keyed_model_predictions(lab))
     ranked = mt.rank_by(final.where(F.col("strategy") != "true_labels"), ["ticker"], "final_balance", dense=False)
     unranked = final.where(F.col("strategy") == "true_labels").withColumn("rank", F.lit(None).cast("int"))
     return ranked.unionByName(unranked).select("ticker", "strategy", "final_balance", "rank")
 
 
+def strategy_league(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each strategy's typical 2019 result over all tickers with weeks in both years, every ticker weighing the same."""
+    lab = labelled_weeks(spark, tables_dir)
+    preds = materialize(keyed_model_predictions(lab))
+    both = lab.groupBy("ticker").agg(F.bool_or(F.col("year") == TRAIN_YEAR).alias("train"), F.bool_or(F.col("year") == TEST_YEAR).alias("test"))
+    hold = F.max(F.when(F.col("strategy") == "buy_and_hold", F.col("final_balance"))).over(Window.partitionBy("ticker"))
+    finals = _final_balances(lab, preds).join(both.where("train AND test"), "ticker").withColumn("hold", hold)
+    accuracy = mt.accuracy(preds, ["ticker", "model"]).select("ticker", F.col("model").alias("strategy"), "accuracy")
+    return finals.join(accuracy, ["ticker", "strategy"], "left").groupBy("strategy").agg(
+        F.count(F.lit(1)).alias("n_tickers"),
+        F.avg("final_balance").alias("mean_final"),
+        F.percentile("final_balance", 0.5).alias("median_final"),
+        F.count_if(F.col("final_balance") > F.col("hold")).alias("n_beat_hold"),
+        F.avg("accuracy").alias("mean_accuracy"),
+    )
+
+
 def nb_lda_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following naive Bayes, LDA and QDA predictions, with the buy-and-hold final."""
     lab = labelled_weeks(spark, tables_dir)
