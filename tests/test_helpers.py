@@ -19,7 +19,7 @@ def test_date_range_label_codes_and_minmax(spark):
     back = [r[0] for r in df.select(C.code_label(C.label_code("label"))).collect()]
     assert back == ["Green", "Red", None, "Red"]
     scaled = {(r.ticker, r.x): r.s for r in df.select("ticker", "x", C.minmax_scale("x", 0, 800, Window.partitionBy("ticker")).alias("s")).collect()}
-    assert scaled[("A", 1.0)] == 0 and scaled[("A", 3.0)] == 800 and scaled[("B", 5.0)] == 0
+    assert scaled[("A", 1.0)] == 0 and scaled[("A", 3.0)] == 800 and scaled[("B", 5.0)] is None
 
 
 def test_best_rows_first_and_all(spark):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 GREEN = "Green"
@@ -102,15 +102,8 @@ def code_label(c: str | Column) -> Column:
     return F.when(x == 0, F.lit(GREEN)).when(x == 1, F.lit(RED))
 
 
-def minmax_scale(c: str | Column, lo: float, hi: float, over=None) -> Column:
-    """Rescale to [lo, hi] by the minimum and maximum over ``over`` (a window; all rows when None).
-
-    A constant column maps to ``lo``.
-    """
-    from pyspark.sql import Window
-
-    w = over if over is not None else Window.partitionBy()
+def minmax_scale(c: str | Column, lo: float, hi: float, over: WindowSpec) -> Column:
+    """Rescale to [lo, hi] by the minimum and maximum over the window ``over``; NULL where they are equal."""
     x = col(c)
-    low, high = F.min(x).over(w), F.max(x).over(w)
-    span = high - low
-    return F.when(span == 0, F.lit(float(lo))).otherwise(F.lit(float(lo)) + (x - low) / span * F.lit(float(hi - lo)))
+    low, high = F.min(x).over(over), F.max(x).over(over)
+    return F.lit(float(lo)) + F.try_divide(x - low, high - low) * F.lit(float(hi - lo))

@@ -145,6 +145,11 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "windo
     day it is 0 again. Trades still open at the end have NULL exit and P/L
     and count days up to the last day.
     """
+    return _trades(pos, keys).where(F.col("_trade") > 0).drop("_trade")
+
+
+def _trades(pos: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The trade ledger, with the days before a key's first trade as its trade 0."""
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("trade_date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -155,7 +160,6 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "windo
         .withColumn("_last_idx", F.max("_idx").over(whole))
         .withColumn("_open", (F.col("position") != 0) & (prev == 0))
         .withColumn("_trade", F.sum(F.col("_open").cast("int")).over(upto))
-        .where(F.col("_trade") > 0)
     )
     closing = F.when(F.col("position") == 0, F.struct(F.col("_idx").alias("i"), F.col("trade_date").alias("d"), F.col("last_close").alias("c")))
     trades = rows.groupBy(*keys, "_trade").agg(
@@ -172,6 +176,7 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "windo
     days = F.coalesce(F.col("_exit.i"), F.col("_last_idx")) - F.col("_entry_idx")
     return trades.select(
         *keys,
+        "_trade",
         "entry_date",
         F.col("_exit.d").alias("exit_date"),
         F.when(side == 1, F.lit("Long")).otherwise(F.lit("Short")).alias("side"),
@@ -182,35 +187,23 @@ def trade_ledger(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "windo
     )
 
 
-def trade_stats(pos: DataFrame, ledger: DataFrame, keys: Sequence[str] = ("ticker", "year", "window")) -> DataFrame:
+def trade_stats(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "window")) -> DataFrame:
     """Trade counts, mean P/L overall and by side, mean days held by side, per key.
 
     Counts and P/L use closed trades; mean days include open trades. Every
     key with a position row appears, with NULL for undefined means.
     """
-    keys = list(keys)
-    closed = F.col("pl").isNotNull()
-    is_long = F.col("side") == "Long"
-    stats = ledger.groupBy(*keys).agg(
+    traded = F.col("_trade") > 0
+    closed = traded & F.col("pl").isNotNull()
+    is_long, is_short = traded & (F.col("side") == "Long"), traded & (F.col("side") == "Short")
+    return _trades(pos, keys).groupBy(*keys).agg(
         F.count_if(closed & is_long).alias("long_count"),
-        F.count_if(closed & ~is_long).alias("short_count"),
+        F.count_if(closed & is_short).alias("short_count"),
         F.avg(F.when(closed, F.col("pl"))).alias("avg_pl"),
         F.avg(F.when(closed & is_long, F.col("pl"))).alias("avg_pl_long"),
-        F.avg(F.when(closed & ~is_long, F.col("pl"))).alias("avg_pl_short"),
+        F.avg(F.when(closed & is_short, F.col("pl"))).alias("avg_pl_short"),
         F.avg(F.when(is_long, F.col("days_held"))).alias("avg_long_days"),
-        F.avg(F.when(~is_long, F.col("days_held"))).alias("avg_short_days"),
-    )
-    present = pos.select(*keys).distinct()
-    out = present.join(stats, keys, "left")
-    return out.select(
-        *keys,
-        F.coalesce("long_count", F.lit(0)).alias("long_count"),
-        F.coalesce("short_count", F.lit(0)).alias("short_count"),
-        "avg_pl",
-        "avg_pl_long",
-        "avg_pl_short",
-        F.col("avg_long_days").cast("double").alias("avg_long_days"),
-        F.col("avg_short_days").cast("double").alias("avg_short_days"),
+        F.avg(F.when(is_short, F.col("days_held"))).alias("avg_short_days"),
     )
 
 

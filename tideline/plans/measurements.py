@@ -28,6 +28,15 @@ def load_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_measurements(spark, tables_dir)
 
 
+def measurements_from_csv(spark: SparkSession, csv_path: str, set_aside: str | None = None) -> DataFrame:
+    """Usable samples of headerless CSV files; records that can't be read are written to ``set_aside`` as text."""
+    records = materialize(ms.read_measurements_csv(spark, csv_path))
+    unreadable = F.col(ms.UNREADABLE).isNotNull()
+    path = set_aside or f"{job_dir(spark, 'measurements_csv', tables_dir=csv_path)}/unreadable"
+    records.where(unreadable).select(ms.UNREADABLE).write.mode("overwrite").parquet(path)
+    return ms.clean_measurements(records.where(~unreadable))
+
+
 def clean_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The samples that ``load_measurements`` returns, without the report."""
     return ms.clean_measurements(_raw(spark, tables_dir))

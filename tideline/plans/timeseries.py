@@ -8,13 +8,17 @@ rows by a fixed grid rather than rerunning the job per setting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import minmax_scale, round_half_even
 from tideline.operators import backtest as bt
+from tideline.operators import features as ft
 from tideline.operators import forecast as fc
 from tideline.operators import trend as tr
+from tideline.plans.classify import knn_accuracies
 from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, daily, labelled_weeks
+from tideline.session import materialize
 
 DEFAULT_WINDOW = 10
 KEYS = ["ticker", "year", "window"]
@@ -45,8 +49,7 @@ def trade_ledger(spark: SparkSession, tables_dir: str, window: int = DEFAULT_WIN
 
 
 def trade_stats(spark: SparkSession, tables_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
-    pos = fc.positions(_forecasts(spark, tables_dir, (window,)))
-    return fc.trade_stats(pos, fc.trade_ledger(pos))
+    return fc.trade_stats(fc.positions(_forecasts(spark, tables_dir, (window,))))
 
 
 def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOWS) -> DataFrame:
@@ -55,15 +58,13 @@ def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOW
     Each year's windows start on its first day (no warm-up from the year before).
     """
     day = daily(spark, tables_dir).where(F.col("year").isin(TRAIN_YEAR, TEST_YEAR))
-    pos = fc.positions(fc.rolling_ols(day, windows))
-    stats = fc.trade_stats(pos, fc.trade_ledger(pos))
-    train = stats.where((F.col("year") == TRAIN_YEAR) & F.col("avg_pl").isNotNull())
-    choice = train.groupBy("ticker").agg(
-        F.min_by("window", F.struct(-F.col("avg_pl"), F.col("window"))).alias("best_window"),
-        F.min_by("window", F.struct(F.col("avg_pl"), F.col("window"))).alias("worst_window"),
+    stats = fc.trade_stats(fc.positions(fc.rolling_ols(day, windows)))
+    scored = (F.col("year") == TRAIN_YEAR) & F.col("avg_pl").isNotNull()
+    first = lambda order: F.min_by("window", F.when(scored, F.struct(order, "window"))).over(Window.partitionBy("ticker"))
+    out = stats.withColumn("best_window", first(-F.col("avg_pl"))).withColumn("worst_window", first(F.col("avg_pl")))
+    return out.where(F.col("window") == F.col("best_window")).select(
+        "ticker", "year", "best_window", "worst_window", "avg_pl", "long_count", "short_count"
     )
-    out = stats.join(choice, "ticker").where(F.col("window") == F.col("best_window"))
-    return out.select("ticker", "year", "best_window", "worst_window", "avg_pl", "long_count", "short_count")
 
 
 # --- rolling polynomial ----------------------------------------------------------------------------
@@ -131,6 +132,31 @@ def poly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sweep_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each parameter sweep averaged over all tickers and rescaled to 0-800 within the sweep.
+
+    The kNN and polynomial sweeps are measured by training error (low is good), the line
+    forecasts by mean profit per trade (high is good).
+    """
+    days = materialize(daily(spark, tables_dir))
+    lab = materialize(ft.weekly_labels(ft.weekly_features(days)))
+    neighbours = knn_accuracies(ft.standardize_features(lab, TRAIN_YEAR, TEST_YEAR))
+    polynomials, _ = _poly_sweep(lab)
+    lines = fc.trade_stats(fc.positions(fc.rolling_ols(days.where(F.col("year") == TRAIN_YEAR), fc.OLS_WINDOWS)))
+
+    def averaged(rows: DataFrame, sweep: str, size: str, shape: Column, metric: Column) -> DataFrame:
+        setting = [F.lit(sweep).alias("sweep"), F.col(size).cast("int").alias("size"), shape.cast("double").alias("shape")]
+        return rows.groupBy(*setting).agg(F.count(metric).alias("n_tickers"), round_half_even(F.avg(metric), 9).alias("mean_metric"))
+
+    settings = (
+        averaged(neighbours, "knn", "k", F.col("p"), 1 - F.col("train_accuracy"))
+        .unionByName(averaged(polynomials, "poly", "window", F.col("degree"), 1 - F.col("train_accuracy")))
+        .unionByName(averaged(lines, "ols", "window", F.lit(1), F.col("avg_pl")))
+        .where(F.col("n_tickers") > 0)
+    )
+    return settings.withColumn("scaled", minmax_scale("mean_metric", 0, 800, Window.partitionBy("sweep")))
+
+
 # --- change of trend -------------------------------------------------------------------------------
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import types as T
 SPECIES = ("Iris-nivea", "Iris-palustra", "Iris-tardiva")
 MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 
+UNREADABLE = "unreadable"
+
 SCHEMA = T.StructType(
     [T.StructField("sample_id", T.LongType())]
     + [T.StructField(m, T.DoubleType()) for m in MEASURES]
@@ -22,8 +24,15 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_measurements_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The same table from a headerless CSV with the columns in schema order."""
-    return spark.read.schema(SCHEMA).csv(path, header=False)
+    """The same table from CSV files without a header, with the fields in schema order.
+
+    ``unreadable`` is the raw text of a record with another number of fields or with text where a
+    number belongs, and NULL for the others. Quoted fields may hold commas, doubled quotes and line
+    breaks, so a file is read as a whole by one task: deliver large tables in many files.
+    """
+    schema = T.StructType([*SCHEMA, T.StructField(UNREADABLE, T.StringType())])
+    options = {"header": False, "multiLine": True, "escape": '"', "columnNameOfCorruptRecord": UNREADABLE}
+    return spark.read.schema(schema).csv(path, **options)
 
 
 def canonical_species() -> F.Column:
