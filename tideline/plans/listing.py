@@ -53,24 +53,36 @@ def download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Delivered rows are counted per download (repeats included), valid rows
     and distinct delivered tickers (cleaned) next to them; ``missing_tickers``
-    are requested tickers with no delivered row. The per-download ticker set
-    is bounded by the tickers the download requested.
+    are requested tickers with no delivered row. Requested tickers are matched
+    with the distinct delivered ones row by row, so only the request's own list
+    is ever gathered.
     """
     bars = src.with_validation(src.read_price_bars(spark, table_path(tables_dir, "price_bars")))
     delivered = bars.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("reason").isNull()).alias("n_valid_rows"),
-        F.collect_set("ticker").alias("delivered"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
     )
     batches = bar_store.read_batches(spark, table_path(tables_dir, "download_batches"))
     positions = bar_store.download_positions(batches).select("batch_id", "position")
     requested = F.array_distinct(F.transform("tickers", lambda t: clean_ticker(t)))
-    delivered_set = F.coalesce(F.col("delivered"), F.array().cast("array<string>"))
+    arrived = bars.select("batch_id", "ticker").distinct().withColumn("arrived", F.lit(True))
+    coverage = (
+        batches.select("batch_id", F.explode(requested).alias("ticker"))
+        .where(F.col("ticker").isNotNull())
+        .join(arrived, ["batch_id", "ticker"], "left")
+        .groupBy("batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_requested"),
+            F.count("arrived").alias("n_delivered"),
+            F.array_sort(F.collect_list(F.when(F.col("arrived").isNull(), F.col("ticker")))).alias("missing_tickers"),
+        )
+    )
     return (
         batches.join(positions, "batch_id")
         .join(delivered, "batch_id", "left")
+        .join(coverage, "batch_id", "left")
         .select(
             "batch_id",
             "position",
@@ -78,9 +90,9 @@ def download_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             "status",
             "range_start",
             "range_end",
-            F.size(requested).alias("n_requested"),
-            F.size(F.array_intersect(requested, delivered_set)).alias("n_delivered"),
-            F.array_sort(F.array_except(requested, delivered_set)).alias("missing_tickers"),
+            F.coalesce("n_requested", F.lit(0)).cast("int").alias("n_requested"),
+            F.coalesce("n_delivered", F.lit(0)).cast("int").alias("n_delivered"),
+            F.coalesce("missing_tickers", F.array().cast("array<string>")).alias("missing_tickers"),
             F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
             F.coalesce(F.col("n_valid_rows"), F.lit(0)).alias("n_valid_rows"),
             "first_date",
