@@ -1,6 +1,8 @@
 """Keyed classifier jobs on labelled weeks: kNN, naive Bayes, discriminants, OLS direction.
 
-Training is each ticker's 2018 weeks and testing its 2019 weeks. The models
+Training is each ticker's 2018 weeks and testing its 2019 weeks, unless a job
+is given other years. ``**chosen`` are the tickers and dates to read, as in
+``tideline.plans.weekly.daily``. The models
 are fitted per ticker inside one Spark job, so the number of tickers only
 adds rows, never jobs.
 """
@@ -26,8 +28,8 @@ SWEEP_K = tuple(range(3, 16, 2))
 SWEEP_P = (1.0, 1.5, 2.0)
 
 
-def scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.standardize_features(labelled_weeks(spark, tables_dir), TRAIN_YEAR, TEST_YEAR)
+def scaled(spark: SparkSession, tables_dir: str, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen) -> DataFrame:
+    return ft.standardize_features(labelled_weeks(spark, tables_dir, **chosen), train_year, test_year)
 
 
 def _split(z: DataFrame):
@@ -48,9 +50,12 @@ def knn_train_predictions(z: DataFrame, k: int = 3) -> DataFrame:
     return train.select(*WEEK, "label").join(pred.select(*WEEK, "prediction"), WEEK)
 
 
-def knn_classify(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """Each 2019 week's label by majority of its k nearest 2018 weeks (scaled, Euclidean)."""
-    return knn_test_predictions(scaled(spark, tables_dir), k).select(*WEEK, "label", "prediction")
+def knn_classify(spark: SparkSession, tables_dir: str, k: int = 3, features=Z, **chosen) -> DataFrame:
+    """Each test week's label by majority of its k nearest training weeks (scaled, Euclidean).
+
+    ``chosen`` may also hold ``train_year`` and ``test_year``.
+    """
+    return knn_test_predictions(scaled(spark, tables_dir, **chosen), k, features).select(*WEEK, "label", "prediction")
 
 
 def knn_minkowski(spark: SparkSession, tables_dir: str, k: int = 3, p_values=SWEEP_P) -> DataFrame:
@@ -160,18 +165,18 @@ def walk_forward_knn(spark: SparkSession, tables_dir: str, first_year: int = 201
 # --- parametric models ----------------------------------------------------------------------
 
 
-def _raw_split(lab: DataFrame):
-    return lab.where(F.col("year") == TRAIN_YEAR), lab.where(F.col("year") == TEST_YEAR)
+def _raw_split(lab: DataFrame, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR):
+    return lab.where(F.col("year") == train_year), lab.where(F.col("year") == test_year)
 
 
-def gaussian_nb_predictions(lab: DataFrame) -> DataFrame:
-    train, test = _raw_split(lab)
-    return pm.gaussian_nb(train, test, ["ticker"], list(RAW))
+def gaussian_nb_predictions(lab: DataFrame, features=RAW, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR) -> DataFrame:
+    train, test = _raw_split(lab, train_year, test_year)
+    return pm.gaussian_nb(train, test, ["ticker"], list(features))
 
 
-def zscore_nb_predictions(lab: DataFrame) -> DataFrame:
-    train, test = _raw_split(lab)
-    return pm.zscore_nb(train, test, ["ticker"], list(RAW))
+def zscore_nb_predictions(lab: DataFrame, features=RAW, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR) -> DataFrame:
+    train, test = _raw_split(lab, train_year, test_year)
+    return pm.zscore_nb(train, test, ["ticker"], list(features))
 
 
 def lda_predictions(z: DataFrame) -> DataFrame:
@@ -184,24 +189,30 @@ def qda_predictions(z: DataFrame) -> DataFrame:
     return pm.qda(train, test, ["ticker"], list(Z))
 
 
-def gaussian_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gaussian_nb_predictions(labelled_weeks(spark, tables_dir)).select(*WEEK, "label", "prediction")
+def gaussian_nb(
+    spark: SparkSession, tables_dir: str, features=RAW, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen
+) -> DataFrame:
+    lab = labelled_weeks(spark, tables_dir, **chosen)
+    return gaussian_nb_predictions(lab, features, train_year, test_year).select(*WEEK, "label", "prediction")
 
 
-def zscore_nb(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zscore_nb_predictions(labelled_weeks(spark, tables_dir)).select(*WEEK, "label", "posterior_green", "prediction")
+def zscore_nb(
+    spark: SparkSession, tables_dir: str, features=RAW, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen
+) -> DataFrame:
+    lab = labelled_weeks(spark, tables_dir, **chosen)
+    return zscore_nb_predictions(lab, features, train_year, test_year).select(*WEEK, "label", "posterior_green", "prediction")
 
 
-def lda_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lda_predictions(scaled(spark, tables_dir)).select(*WEEK, "label", "prediction", "coef_1", "coef_2", "intercept")
+def lda_classify(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return lda_predictions(scaled(spark, tables_dir, **chosen)).select(*WEEK, "label", "prediction", "coef_1", "coef_2", "intercept")
 
 
-def qda_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qda_predictions(scaled(spark, tables_dir)).select(*WEEK, "label", "prediction")
+def qda_classify(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return qda_predictions(scaled(spark, tables_dir, **chosen)).select(*WEEK, "label", "prediction")
 
 
-def regression_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = pm.regression_direction(labelled_weeks(spark, tables_dir), list(RAW), TRAIN_YEAR, TEST_YEAR)
+def regression_direction(spark: SparkSession, tables_dir: str, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen) -> DataFrame:
+    out = pm.regression_direction(labelled_weeks(spark, tables_dir, **chosen), list(RAW), train_year, test_year)
     return out.select(*WEEK, "label", "forecast", "prediction")
 
 

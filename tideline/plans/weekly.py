@@ -4,13 +4,19 @@ Each job takes the folder holding the input tables and returns a DataFrame.
 Jobs that persist tables write them under ``job_dir`` (the shared
 ``spark.checkpoint.dir`` unless an explicit ``out_dir`` is given) and return
 the rows read back, which also cuts the lineage.
+
+Where a job takes ``**chosen``, these are ``tickers``, ``start`` and ``end`` as
+in ``daily``. Without them a job covers all tickers and days.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.columns import clean_ticker, in_date_range
 from tideline.operators import backtest as bt
 from tideline.operators import features as ft
 from tideline.session import job_dir, materialize, table_path
@@ -24,30 +30,41 @@ def delivered_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_price_bars(spark, table_path(tables_dir, "price_bars"))
 
 
-def current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.current_bars(delivered_bars(spark, tables_dir))
+def current(spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    """The current bars, of ``tickers`` only if given."""
+    bars = delivered_bars(spark, tables_dir)
+    if tickers is not None:
+        bars = bars.where(clean_ticker("ticker").isin([t.strip().upper() for t in tickers]))
+    return src.current_bars(bars)
 
 
-def daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.daily_table(current(spark, tables_dir))
+def daily(
+    spark: SparkSession, tables_dir: str, tickers: Sequence[str] | None = None, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """The daily table of ``tickers`` from ``start`` to ``end`` ('yyyy-MM-dd', both inclusive).
+
+    The first day's return is still taken from the trading day before it.
+    """
+    days = ft.daily_table(current(spark, tables_dir, tickers))
+    return days.where(in_date_range(start or "0001-01-01", end or "9999-12-31")) if start or end else days
 
 
-def weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.weekly_features(daily(spark, tables_dir))
+def weekly(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return ft.weekly_features(daily(spark, tables_dir, **chosen))
 
 
-def labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.weekly_labels(weekly(spark, tables_dir))
+def labelled(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return ft.weekly_labels(weekly(spark, tables_dir, **chosen))
 
 
-def labelled_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def labelled_weeks(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
     """The labelled weekly table, checkpointed into the shared folder.
 
     Jobs that read labelled weeks in several branches (train and test
     sides, several models, several strategies) start from this, so the chain
     from raw bars runs once per job and its lineage ends here.
     """
-    return materialize(labelled(spark, tables_dir))
+    return materialize(labelled(spark, tables_dir, **chosen))
 
 
 # --- ingestion -----------------------------------------------------------------------------
@@ -99,60 +116,60 @@ def daily_schema():
 # --- weekly features and labels -----------------------------------------------------------
 
 
-def weekly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekly(spark, tables_dir).select(*ft.WEEKLY_COLUMNS)
+def weekly_features(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return weekly(spark, tables_dir, **chosen).select(*ft.WEEKLY_COLUMNS)
 
 
-def yearly_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.yearly_medians(weekly(spark, tables_dir), exact=True)
+def yearly_feature_medians(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return ft.yearly_medians(weekly(spark, tables_dir, **chosen), exact=True)
 
 
 def approx_yearly_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.yearly_medians(weekly(spark, tables_dir), exact=False)
 
 
-def weekly_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled(spark, tables_dir)
+def weekly_labels(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return labelled(spark, tables_dir, **chosen)
 
 
-def label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.label_counts(labelled(spark, tables_dir))
+def label_counts(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return ft.label_counts(labelled(spark, tables_dir, **chosen))
 
 
-def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.split_summary(labelled(spark, tables_dir), TRAIN_YEAR, TEST_YEAR)
+def split_summary(spark: SparkSession, tables_dir: str, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen) -> DataFrame:
+    return ft.split_summary(labelled(spark, tables_dir, **chosen), train_year, test_year)
 
 
-def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ft.standardize_features(labelled(spark, tables_dir), TRAIN_YEAR, TEST_YEAR)
+def standardize_features(spark: SparkSession, tables_dir: str, train_year: int = TRAIN_YEAR, test_year: int = TEST_YEAR, **chosen) -> DataFrame:
+    return ft.standardize_features(labelled(spark, tables_dir, **chosen), train_year, test_year)
 
 
 # --- label strategies -----------------------------------------------------------------------
 
 
-def _test_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled_weeks(spark, tables_dir).where(F.col("year") == TEST_YEAR)
+def _test_weeks(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    return labelled_weeks(spark, tables_dir, **chosen).where(F.col("year") == year)
 
 
-def label_equity_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly 2019 balance following true labels with the original code's timing."""
-    curve = bt.label_equity(_test_weeks(spark, tables_dir), ["ticker", "year"], timing="compat")
+def label_equity_curve(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    """Weekly balance of one year following true labels with the original code's timing."""
+    curve = bt.label_equity(_test_weeks(spark, tables_dir, year, **chosen), ["ticker", "year"], timing="compat")
     return curve.select("ticker", "year", "week_number", "label", "balance")
 
 
-def label_equity_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly 2019 balance invested exactly in Green weeks."""
-    curve = bt.label_equity(_test_weeks(spark, tables_dir), ["ticker", "year"], timing="weekly")
+def label_equity_weekly(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    """Weekly balance of one year invested exactly in Green weeks."""
+    curve = bt.label_equity(_test_weeks(spark, tables_dir, year, **chosen), ["ticker", "year"], timing="weekly")
     return curve.select("ticker", "year", "week_number", "label", "balance")
 
 
-def buy_and_hold_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weeks = weekly(spark, tables_dir).where(F.col("year") == TEST_YEAR)
+def buy_and_hold_curve(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    weeks = weekly(spark, tables_dir, **chosen).where(F.col("year") == year)
     return bt.buy_and_hold(weeks, ["ticker", "year"]).select("ticker", "year", "week_number", "balance")
 
 
-def equity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    curves = bt.strategy_curves(_test_weeks(spark, tables_dir), ["ticker", "year"])
+def equity_summary(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    curves = bt.strategy_curves(_test_weeks(spark, tables_dir, year, **chosen), ["ticker", "year"])
     return bt.equity_summary(curves, ["ticker", "strategy"]).select(
         "ticker", "strategy", "max_balance", "min_balance", "final_balance", "max_week", "min_week"
     )
@@ -188,8 +205,8 @@ def signal_lag_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curve.select("ticker", "year", "week_number", "used_label", "balance")
 
 
-def label_timing_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weeks = _test_weeks(spark, tables_dir)
+def label_timing_comparison(spark: SparkSession, tables_dir: str, year: int = TEST_YEAR, **chosen) -> DataFrame:
+    weeks = _test_weeks(spark, tables_dir, year, **chosen)
     compat = bt.final_balance(bt.label_equity(weeks, ["ticker"], timing="compat"), ["ticker"], "final_compat")
     weekly_ = bt.final_balance(bt.label_equity(weeks, ["ticker"], timing="weekly"), ["ticker"], "final_weekly")
     return compat.join(weekly_, "ticker").select(
