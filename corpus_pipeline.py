@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes the session, the documents the
 step before it kept, and the folder of input tables. All but the last return
-documents with the columns they got.
+documents with the columns they got; the last returns the sequences with their
+token ids.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in sequences of 2048 tokens."""
+    """Tokenize the documents and pack their ids into sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

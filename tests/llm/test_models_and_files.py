@@ -2,12 +2,14 @@
 
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tideline.llm import language, lattice, packing, private_data, token_files, toxicity, warc
 from tideline.llm.tokens import Encoder, tokenizer_file
 
@@ -70,6 +72,25 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack_documents(table.limit(0), tokenizer_file(BYTE)).count() == 0
 
 
+def test_packed_documents_come_with_their_ids(spark, scratch, monkeypatch):
+    docs = [(0, None), (1, "word " * 9000), *((k, "some text " * (k * 7)) for k in range(2, 60)), (None, "no number")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    corpus_pipeline.pack_sequences(spark, table, "").write.parquet(f"{scratch}/s")
+    written = spark.read.parquet(f"{scratch}/s")
+    found = {}
+    for row in written.collect():
+        assert len(row.ids) == 2048 and not any(row.ids[row.n_tokens :]) and row.n_tokens == sum(p.length for p in row.pieces)
+        for p in row.pieces:
+            found[p.doc_id, p.start] = row.ids[p.offset : p.offset + p.length]
+    for doc, text in docs:
+        ids = Encoder(tokenizer_file(BYTE)).encode([text], 1)[0].tolist()
+        assert [x for key in sorted(k for k in found if k[0] == doc) for x in found[key]] == ids
+    digests = packing.piece_digests(written).collect()
+    assert len(digests) == len(found)
+    assert all(r.ids_crc32 == zlib.crc32(np.array(found[r.doc_id, r.start], "<u4")) for r in digests)
+
+
 def test_archives_give_back_every_payload(spark, scratch):
     # Payloads made up to contain what separates records.
     pages = [(1, "http://a\r\nb", "x\r\n\r\ny\r\n"), (2, None, "\r\n\r\n\r\n"), (3, "u", ""), (4, "u", None), (5, "u", "x\r\n\r\ny\r\n"), (6, "u", "a\r\n\r\n"), (7, "v", "WARC/1.1\r\n\r\nWARC-Type: response\r\n"), (8, "v", "é" * 9)]

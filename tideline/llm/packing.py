@@ -13,22 +13,25 @@ the group gets more windows.
 from __future__ import annotations
 
 import heapq
+import uuid
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.buffers import lists, ranges, read_table, slices
 from tideline.llm.tokens import encoder, tokenizer_file
-from tideline.session import materialize
+from tideline.session import shared_root
 
 SEQUENCE_TOKENS = 2048
 REST_TOKENS = 512
 END_OF_TEXT = 1
 GROUP_PIECES = 600
+#: What a sequence tells of each of its pieces.
+PIECE = ["doc_id", "start", "length", "doc_tokens", "offset"]
 
 
 def partition_evenly(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -96,11 +99,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT, length:
             start = np.minimum(order, full[doc]) * length + np.maximum(order - full[doc], 0) * rest
             size = np.minimum(sizes[doc] - start, np.where(order < full[doc], length, rest))
             begin = np.cumsum(sizes)[doc] - sizes[doc] + start
-            data = ids.astype("<u4")
+            data = ids.astype("<u4", copy=False)
             crc = [zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), (begin + size).tolist())]
             columns = [batch["doc_id"].take(pa.array(doc)), pa.array(start), pa.array(size), pa.array(crc, pa.int64()), pa.array(sizes[doc])]
             if with_ids:
-                columns.append(lists(pa.array(ids.astype(np.int32)), size))
+                columns.append(lists(pa.array(ids.view(np.int32)), size))
             yield pa.RecordBatch.from_arrays(columns, names)
 
     rest = min(REST_TOKENS, length)
@@ -109,6 +112,91 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT, length:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(cut, schema)
 
 
+def deal(pieces: DataFrame, groups: int) -> DataFrame:
+    """Bring the pieces of each group together, the longest first. A piece's group depends on doc_id and start only."""
+    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    return keyed.repartition("_group").sortWithinPartitions("_group", F.desc("length"), "doc_id", "start")
+
+
+def place(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Add sequence_id and offset to dealt pieces, and put the pieces of a sequence one after the other.
+
+    Full pieces need no partner and pass at once, so only the small pieces of one group are held.
+    """
+
+    def placed(part, window, offset):
+        sequence = part["_group"].to_numpy() * (1 << 32) + window
+        return part.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    def fill():
+        if small:
+            part = pa.concat_batches(small)
+            window = fill_windows(part["length"].to_numpy(), length)
+            order = np.argsort(window, kind="stable")
+            part, window = part.take(pa.array(order)), window[order]
+            begin = np.cumsum(part["length"].to_numpy()) - part["length"].to_numpy()
+            yield placed(part, full + window, begin - begin[np.searchsorted(window, window)])
+
+    group, full, small = None, 0, []
+    for batch in batches:
+        groups = batch["_group"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(groups)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if groups[start] != group:
+                yield from fill()
+                group, full, small = groups[start], 0, []
+            part = batch.slice(start, end - start)
+            whole = int((part["length"].to_numpy() >= length).sum())
+            if whole:
+                yield placed(part.slice(0, whole), full + np.arange(whole), np.zeros(whole, np.int64))
+                full += whole
+            if whole < part.num_rows:
+                small.append(part.slice(whole))
+    yield from fill()
+
+
+def join(batches: Iterable[pa.RecordBatch], length: int, padding: int) -> Iterator[pa.RecordBatch]:
+    """Put the ids of placed pieces together. The pieces of a sequence follow one another, maybe over several batches."""
+
+    def joined(parts):
+        part = pa.concat_batches(parts)
+        sequence, sizes = part["sequence_id"].to_numpy(), part["length"].to_numpy()
+        first = np.flatnonzero(np.diff(sequence, prepend=sequence[0] - 1))
+        tokens = np.add.reduceat(sizes, first)
+        ids = np.full((len(first), length), padding, np.int32)
+        ids[np.arange(length) < tokens[:, None]] = part["ids"].flatten().to_numpy()
+        pieces = pa.StructArray.from_arrays([part[name] for name in PIECE], PIECE)
+        columns = [
+            pa.array(sequence[first]),
+            pa.array(tokens),
+            lists(pa.array(ids.ravel()), np.full(len(first), length)),
+            lists(pieces, np.diff(first, append=len(sequence))),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["sequence_id", "n_tokens", "ids", "pieces"])
+
+    open_parts = []
+    for batch in batches:
+        if batch.num_rows:
+            sequence = batch["sequence_id"].to_numpy()
+            ended = int(np.flatnonzero(np.append(True, sequence != sequence[-1]))[-1])
+            if open_parts and sequence[0] != open_parts[-1]["sequence_id"][-1].as_py():
+                yield joined(open_parts)
+                open_parts = []
+            if ended:
+                yield joined([*open_parts, batch.slice(0, ended)])
+                open_parts = []
+            open_parts.append(batch.slice(ended))
+    if open_parts:
+        yield joined(open_parts)
+
+
+def sequence_schema(pieces: DataFrame) -> str:
+    fields = ", ".join(f"{name}: {pieces.schema[name].dataType.simpleString() if name in pieces.columns else 'bigint'}" for name in PIECE)
+    return f"sequence_id long, n_tokens long, ids array<int>, pieces array<struct<{fields}>>"
+
+
 def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a sequence and its offset there.
 
@@ -118,37 +206,54 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     rows are pieces of their own.
     """
     groups = pieces.where(F.col("length") < length).count() // GROUP_PIECES + 1
-    full = F.col("length") >= length
-    # Full pieces need no partner, and one document can have very many: spread them too.
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-
-    def assign(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
-        sizes = group["length"].to_numpy()
-        whole = int((sizes >= length).sum())
-        window = np.concatenate([np.arange(whole), whole + fill_windows(sizes[whole:], length)]).astype(np.int64)
-        group["sequence_id"] = group["_group"] * (1 << 32) + window
-        group["offset"] = group.groupby("sequence_id")["length"].cumsum() - group["length"]
-        return group.drop(columns="_group")
-
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    return keyed.groupBy("_group").applyInPandas(assign, schema)
+    return deal(pieces, groups).mapInArrow(lambda batches: place(batches, length), schema)
 
 
 def sequences(packed: DataFrame, length: int = SEQUENCE_TOKENS, padding: int = 0) -> DataFrame:
-    """Put the ids of packed pieces together: sequence_id, n_tokens and ``length`` ids with padding at the end."""
-    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    ids = F.flatten(F.col("parts.ids"))
-    return parts.select(
-        "sequence_id", F.size(ids).alias("n_tokens"), F.concat(ids, F.array_repeat(F.lit(padding), F.lit(length) - F.size(ids))).alias("ids")
-    )
+    """Put the ids of packed pieces together, in whatever order the pieces come.
+
+    Returns sequence_id, n_tokens, ``length`` ids with padding at the end, and
+    pieces: the doc_id, start, length, doc_tokens and offset of each piece in the sequence.
+    """
+    together = packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return together.mapInArrow(lambda batches: join(batches, length, padding), sequence_schema(packed))
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, padding: int = 0) -> DataFrame:
+    """Training sequences that hold every token of the documents once, with the columns of ``sequences``.
+
+    ``docs`` is counted first, which sets the number of groups: a document leaves
+    about two small pieces. Texts are encoded once, and their ids are shuffled once.
+    """
+    pieces = cut_pieces(docs, tokenizer, length=length, with_ids=True).drop("ids_crc32")
+    dealt = deal(pieces, 2 * docs.count() // GROUP_PIECES + 1)
+    return dealt.mapInArrow(lambda batches: join(place(batches, length), length, padding), sequence_schema(pieces))
+
+
+def piece_digests(packed: DataFrame) -> DataFrame:
+    """One row for each piece in packed sequences: where it lies, and the CRC-32 of its ids there as little-endian 32-bit numbers."""
 
+    def digest(batches):
+        for batch in batches:
+            counts = batch["pieces"].value_lengths().to_numpy()
+            pieces, data = batch["pieces"].flatten(), batch["ids"].flatten().to_numpy().view("<u4")
+            sizes = batch["ids"].value_lengths().to_numpy().astype(np.int64)
+            column = dict(zip(PIECE, pieces.flatten()))
+            begin = np.repeat(np.cumsum(sizes) - sizes, counts) + column["offset"].to_numpy()
+            end = begin + column["length"].to_numpy()
+            column["ids_crc32"] = pa.array([zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())], pa.int64())
+            column["sequence_id"] = batch["sequence_id"].take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+            yield pa.RecordBatch.from_arrays([column[name] for name in names], names)
 
-def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Pieces of all documents with their sequences. The narrow piece table is checkpointed, so texts are encoded once."""
-    return pack(materialize(cut_pieces(docs, tokenizer)))
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    doc = packed.schema["pieces"].dataType.elementType["doc_id"].dataType.simpleString()
+    return packed.mapInArrow(digest, f"doc_id {doc}, " + ", ".join(f"{name} long" for name in names[1:]))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack every document into sequences of 2048 byte-level BPE tokens."""
-    return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """Pack every document into written sequences of 2048 byte-level BPE tokens, and list the pieces that these hold."""
+    path = f"{shared_root(spark)}/sequences-{uuid.uuid4().hex}"
+    docs = read_table(spark, tables_dir, "documents")
+    pack_documents(docs, tokenizer_file("byte_bpe_50k.json")).write.parquet(path)
+    return piece_digests(spark.read.parquet(path))
