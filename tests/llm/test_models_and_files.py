@@ -160,6 +160,21 @@ def test_strict_spans_equal_plain_regular_expressions(spark):
     assert [r.text for r in clean.orderBy("doc_id").collect()] == ["é mail [EMAIL], ip [IP]", None, "none"]
 
 
+def test_grouped_numbers_and_long_secrets_are_redacted(spark):
+    # Invented personal data and an invented secret.
+    secret = "k3Y_" + "aB1cD2eF3" * 40
+    private = ["078-05-1120", "078 05 1120", "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "(212) 555-0143", "212-555-0143", "030 1234567", "01 23 45 67 89", "0171/2345678", secret, "1234567890" * 4]
+    cues = ["my ssn is"] * 2 + ["iban"] * 2 + ["call me, phone"] * 5 + ["secret token", "account"]
+    texts = [f"{cue} {x}, thanks" for cue, x in zip(cues, private)]
+    harmless = ["on 2024-01-02 we met", "ISBN 978-3-16-148410-0", "in 1990 and 2000"]
+    docs = spark.createDataFrame(list(enumerate(texts + harmless)), "doc_id long, text string")
+    for r in docs.select("doc_id", "text", private_data.candidates(F.col("text")).alias("spans")).collect():
+        found = {r.text[s.start : s.end] for s in r.spans}
+        assert private[r.doc_id] in found if r.doc_id < len(private) else not found
+    clean = [r.text for r in private_data.redact(docs).orderBy("doc_id").collect()]
+    assert all(x not in text for x, text in zip(private, clean)) and clean[len(texts) :] == harmless
+
+
 @pytest.mark.parametrize("part", [1024, 16])
 def test_vector_links_equal_all_cosines(spark, monkeypatch, part):
     monkeypatch.setattr(lattice, "CELL_PART", part)

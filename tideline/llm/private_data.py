@@ -31,8 +31,14 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "account": r"(?:\G|(?<![0-9A-Za-z]))[0-9]{9,30}+(?![0-9A-Za-z])",
-    "secret": r"(?:\G|(?<![A-Za-z0-9_-]))(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])",
+    # Unbroken numbers, numbers in three or more groups with hyphens, social security numbers with spaces, IBANs in groups.
+    "account": r"(?:\G|(?<![0-9A-Za-z]))(?<![+-]|\+[0-9]{1,3}\x20)(?:[0-9]{9,}+"
+    r"|(?![0-9]{3}-[0-9]{3}-[0-9]{4}(?![0-9-]))(?=(?:-?[0-9]){9})[0-9]{2,6}(?:-[0-9]{2,6}){2,12}+(?!-)|[0-9]{3}\x20[0-9]{2}\x20[0-9]{4}"
+    r"|[A-Z]{2}[0-9]{2}(?:[\x20-][0-9A-Z]{4}){2,7}+(?:[\x20-][0-9A-Z]{1,3})?+)(?![0-9A-Za-z])",
+    "secret": r"(?:\G|(?<![A-Za-z0-9_-]))(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])",
+    # Phone numbers without a country code: an area code in brackets or with a leading 0, or groups of 3, 3 and 4 digits.
+    "national_phone": r"(?<![0-9A-Za-z+.,/-]|\+[0-9]{1,3}\x20)(?:\([0-9]{2,5}\)[\x20-]?|0[0-9]{1,4}[\x20/-]|[0-9]{3}[\x20.-](?=[0-9]{3}[\x20.-][0-9]{4}(?![0-9])))"
+    r"[0-9]{2,8}+(?:[\x20.-][0-9]{2,8}){0,4}+(?![0-9A-Za-z])",
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = tuple(PATTERNS)
@@ -52,6 +58,7 @@ CUES = {
     "account": "account|iban|konto|compte|cuenta|customer|passport|ssn|tax",
     "secret": "token|key|secret|passw|auth|bearer|credential",
 }
+CUES["national_phone"] = CUES["phone"]
 HARMLESS = r"version|isbn|issn|page|section|commit|checksum|order|\bno\b"
 
 
@@ -67,8 +74,10 @@ def _strict(kind: str, found: Column) -> Column:
         return F.length(_digits(found)).between(13, 19) & F.call_function("luhn_check", _digits(found))
     if kind == "phone":
         return F.length(_digits(found)).between(9, 15)
+    if kind == "national_phone":
+        return F.length(_digits(found)).between(7, 12)
     if kind == "account":
-        return F.length(found).between(10, 18)
+        return F.length(found).between(10, 18) | found.rlike(r"[\x20-]")
     if kind == "secret":
         return found.rlike("^(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$|^[A-Za-z0-9_-]{20,}$") & found.rlike("[0-9].*[A-Za-z].*[0-9]")
     return F.lit(True)
@@ -132,7 +141,7 @@ def candidates(text: Column) -> Column:
     found = {kind: _matches(text, kind) for kind in KINDS}
     # Most texts have no "@" and no "+", which is quick to see.
     some = lambda mark, spans: F.when(F.contains(text, F.lit(mark)), spans).otherwise(F.array().cast(_SPANS))
-    return F.concat(some("@", found["email"]), found["ip"], found["card"], some("+", found["phone"]), found["account"], found["secret"])
+    return F.concat(some("@", found["email"]), found["ip"], found["card"], some("+", found["phone"]), found["account"], found["secret"], found["national_phone"])
 
 
 _SPANS = "array<struct<kind:int,start:int,end:int,base:boolean," + ",".join(f"{x}:int" for x in LABELERS) + ",eighths:int>>"
