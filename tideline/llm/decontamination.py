@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.buffers import lists, ranges, read_table, slices, text_bytes
+from tideline.session import materialize
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
@@ -249,14 +251,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     - matches: longest verbatim matches of benchmark suffixes with at least a window's words
       (in the shard that holds the document), with their places in item and document
 
-    With more than one benchmark block, rows with equal doc_id are merged.
+    Rows with equal or null doc_id stay rows of their own, however many blocks the benchmark has.
     """
     context = docs.sparkSession.sparkContext
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_SCHEMA}"
-    found = [source.mapInArrow(_scanner(context.broadcast(b)), schema) for b in _blocks(benchmark, window, block_bytes)]
-    if len(found) == 1:
-        return found[0].withColumn("items", F.array_distinct("items"))
+    blocks = _blocks(benchmark, window, block_bytes)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return source.mapInArrow(_scanner(context.broadcast(first)), schema).withColumn("items", F.array_distinct("items"))
+    # Numbered rows are checkpointed, so that a row has the same number in every pass.
+    source = materialize(source.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text"))
+    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {_SCHEMA}"
+    found = [source.mapInArrow(_scanner(context.broadcast(b)), schema) for b in chain([first, second], blocks)]
     merged = reduce(DataFrame.unionAll, found).groupBy("doc_id").agg(
         F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
@@ -269,7 +276,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         "concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end)))), "
         "concat(done, array(x))))"
     )
-    return merged.withColumn("hits", joined)
+    return merged.withColumn("hits", joined).withColumn("doc_id", F.col("doc_id")["doc_id"])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
