@@ -36,6 +36,12 @@ def test_compressed_ids_decode_to_themselves(ids):
     assert np.array_equal(token_files.decode(*packed, 7, 90), ids[7:90]) or len(ids) < 90
 
 
+def test_no_frequent_pair_is_left():
+    symbols, first, pairs, _ = token_files.compress(np.tile(np.arange(50, dtype=np.uint32), 4000))
+    assert np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1].max(initial=0) < token_files.LEAST_COUNT
+    assert np.array_equal(token_files.expand(symbols, first, pairs), np.tile(np.arange(50), 4000))
+
+
 def test_token_files_hold_all_documents_in_order(spark, scratch):
     docs = [(k, t) for k, t in zip(range(-3, 60), [None, "", "word " * 5000, *("some text %d" % k for k in range(60))])]
     source = tokenizer_file(WORD)

@@ -25,8 +25,8 @@ from tideline.llm.tokens import encoder, tokenizer_file
 from tideline.session import shared_root
 
 END_OF_TEXT = 2
-#: Rounds of replacement, pairs replaced in one round, and how often a pair must occur.
-ROUNDS, PAIRS, LEAST_COUNT = 8, 4096, 16
+#: Pairs replaced in one round, and how often a pair must occur. Rounds go on until no pair does.
+PAIRS, LEAST_COUNT = 4096, 16
 _BUCKETS = 1 << 20
 
 _BLOCK = (
@@ -40,9 +40,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
     symbols = ids.astype(np.int64)
     first = int(symbols.max(initial=-1)) + 1
     pairs, expansion = [np.empty((0, 2), np.int64)], np.empty(0, np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         # Count hashed pairs first; only buckets with enough pairs are sorted.
         bucket = (symbols[:-1] * 0x9E3779B1 + symbols[1:] * 0x85EBCA77) >> 7 & (_BUCKETS - 1)
         frequent = np.flatnonzero(np.bincount(bucket, minlength=_BUCKETS)[bucket] >= LEAST_COUNT)
