@@ -196,3 +196,16 @@ def test_vector_links_equal_all_cosines(spark, monkeypatch, part):
     assert (found <= links).all() and found.sum() >= 0.95 * links.sum()
     assert all((got[k].n_links, got[k].component_id) == (0, k) for k in range(len(x), len(rows)))
     assert got[len(x) - 1].component_id == 1 and got[30].component_id == 30
+
+
+def test_most_links_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    a = unit(rng.normal(size=(4000, 64)))
+    side = rng.normal(size=a.shape)
+    side = unit(side - (a * side).sum(1, keepdims=True) * a)
+    cosine = rng.uniform(0.9001, 0.92, (len(a), 1))
+    x = np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * side])
+    links = (x @ x.T >= 0.9).sum() - len(x)
+    found = lattice.similar_vectors(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert found.agg(F.sum("n_links")).first()[0] >= 0.95 * links
