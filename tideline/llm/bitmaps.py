@@ -15,7 +15,7 @@ def collect_bitmap(places: DataFrame) -> np.ndarray:
     place = F.col(places.columns[0]) + 1
     blocks = places.groupBy(F.bitmap_bucket_number(place).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(BITS // 8, np.uint8)
-    for k, bits in blocks.toLocalIterator():
+    for k, bits in blocks.collect():  # at most as many bytes as the bitmap
         bitmap[(k - 1) * len(bits) : k * len(bits)] = np.frombuffer(bits, np.uint8)
     return bitmap
 

@@ -167,7 +167,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     sums = later.where("k1 is not null").groupBy(*KEY).agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
 
     nothing = hashlib.sha256(b"").hexdigest()
-    whole = nodes.join(sums, KEY).join(ends_digest(shared.where("last")), KEY, "left").fillna(nothing, ["ends_sha256"])
+    whole = materialize(nodes.join(sums, KEY).join(ends_digest(shared.where("last")), KEY, "left").fillna(nothing, ["ends_sha256"]))
     numbers = ["conv_id", "depth", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     one = F.lit(1).cast("long")
     alone = [
