@@ -1,7 +1,7 @@
-"""Linear and degree-2 polynomial SVM fits: the objective is near its minimum.
+"""SVM fits: linear and degree-2 polynomial objectives are near their minimum, and RBF margins equal those of an exact kernel solution.
 
 The fitted value of 0.5 |w|^2 + C sum hinge must lie within 1e-4 (relative)
-of the value an independent Newton solver of a smoothed hinge reaches.
+of the least possible value, which the dual problem gives.
 """
 
 import math
@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import mllib_models as ml
-from tideline.plans import classify
+from tideline.operators.svm import fit_svm
+from tideline.plans import classify, models
 
 Z = ["z_mean_return", "z_volatility"]
 
@@ -20,42 +21,22 @@ def hinge_objective(w, b, x, y, c=1.0):
     return 0.5 * float(w @ w) + c * float(np.maximum(0.0, 1 - y * (x @ w + b)).sum())
 
 
-def newton_bracket(x, y, c=1.0):
-    """(lower, best): the smoothed minimum and the hinge objective at its minimiser.
+def dual_weights(k, y, c=1.0, tolerance=1e-10):
+    """The rows' weights in the exact solution of the dual problem for kernel matrix ``k``, and the intercept.
 
-    Newton's method minimises a smoothed hinge (never above the hinge, at
-    most h/2 below it per row) with smoothing shrinking to 1e-8, so ``lower``
-    is at most the true minimum (up to convergence) and ``best`` is the value
-    an independent solver reaches.
+    Changes the two weights that violate the conditions of the solution most, until none does.
     """
-    a = np.column_stack([x, np.ones(len(x))])
-    pen = np.eye(a.shape[1])
-    pen[-1, -1] = 0.0
-    theta = np.zeros(a.shape[1])
-
-    def value(t, h):
-        z = 1 - y * (a @ t)
-        loss = np.where(z <= 0, 0.0, np.where(z < h, z * z / (2 * h), z - h / 2))
-        return 0.5 * t @ pen @ t + c * loss.sum()
-
-    h = 10.0
-    while h >= 1e-8:
-        for _ in range(200):
-            z = 1 - y * (a @ theta)
-            dl = np.where(z <= 0, 0.0, np.where(z < h, z / h, 1.0))
-            grad = pen @ theta - c * (a.T @ (y * dl))
-            curv = np.where((z > 0) & (z < h), 1.0 / h, 0.0)
-            hess = pen + c * (a.T * curv) @ a + 1e-9 * np.eye(a.shape[1])
-            step = np.linalg.solve(hess, grad)
-            t, f0 = 1.0, value(theta, h)
-            while value(theta - t * step, h) > f0 - 1e-4 * t * (grad @ step) and t > 1e-12:
-                t /= 2
-            if value(theta - t * step, h) >= f0:
-                break
-            theta = theta - t * step
-        last = h
-        h /= 10
-    return value(theta, last), hinge_objective(theta[:-1], theta[-1], x, y, c)
+    a, pull = np.zeros(len(y)), y.astype(float)
+    while True:
+        up, down = np.where(y > 0, a < c - 1e-12, a > 1e-12), np.where(y > 0, a > 1e-12, a < c - 1e-12)
+        i, j = np.argmax(np.where(up, pull, -np.inf)), np.argmin(np.where(down, pull, np.inf))
+        if pull[i] - pull[j] < tolerance:
+            return a, (pull[i] + pull[j]) / 2
+        step = (pull[i] - pull[j]) / max(k[i, i] + k[j, j] - 2 * k[i, j], 1e-12)
+        step = min(step, c - a[i] if y[i] > 0 else a[i], a[j] if y[j] > 0 else c - a[j])
+        a[i] += y[i] * step
+        a[j] -= y[j] * step
+        pull = pull - step * (k[i] - k[j])
 
 
 def _train(spark, tables):
@@ -72,14 +53,16 @@ def test_svm_objective_is_near_the_minimum(spark, sf01, kind):
         for name, expr in cols:
             train = train.withColumn(name, expr)
         feats = [n for n, _ in cols]
-    coefs, b = ml.fit_linear_svm(train, feats, ml.red_target())
+    coefs, b = fit_svm(train, feats, ml.red_target())
     pdf = train.toPandas()
     x = pdf[feats].to_numpy(float)
     y = np.where(pdf.label == "Red", 1.0, -1.0)
-    fitted = hinge_objective(np.array(coefs), b, x, y)
-    lower, best = newton_bracket(x, y)
-    assert lower <= fitted * (1 + 1e-9)
-    assert fitted <= best * (1 + 1e-4), (fitted, best)
+    fitted = hinge_objective(coefs, b, x, y)
+    # No weights and intercept have a lower objective than the dual problem's value.
+    k = x @ x.T
+    a, _ = dual_weights(k, y, tolerance=1e-4)
+    lowest = a.sum() - 0.5 * (a * y) @ k @ (a * y)
+    assert lowest * (1 - 1e-9) <= fitted <= lowest * (1 + 1e-4)
 
 
 def test_poly_map_gives_the_kernel():
@@ -88,9 +71,30 @@ def test_poly_map_gives_the_kernel():
     assert phi(a) @ phi(b) == pytest.approx((0.5 * a @ b) ** 2)
 
 
-def test_rbf_predictions_follow_their_margins(spark, sf001):
-    from tideline.plans import models
+def test_rbf_equals_the_exact_kernel_if_every_training_row_is_a_landmark(spark):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(140, 2))
+    red = (points**2).sum(1) + rng.normal(size=140) / 2 > 1.5
+    rows = [("T", 2018 + (i >= 80), i, "train" if i < 80 else "test", *map(float, p), "Red" if r else "Green") for i, (p, r) in enumerate(zip(points, red))]
+    z = spark.createDataFrame(rows, f"ticker string, year int, week_number int, split string, {Z[0]} double, {Z[1]} double, label string")
+    out = models.svm_rbf_predictions(z, 0.5, landmarks=80).toPandas().sort_values("week_number")
+    kernel = np.exp(-0.5 * ((points[:, None] - points[None]) ** 2).sum(-1))
+    y = np.where(red[:80], 1.0, -1.0)
+    weights, intercept = dual_weights(kernel[:80, :80], y)
+    exact = kernel[80:, :80] @ (weights * y) + intercept
+    assert out.margin.to_numpy() == pytest.approx(exact, abs=1e-4)
+    assert (out.prediction == np.where(exact > 0, "Red", "Green")).all()
+
+
+def test_one_class_and_unusable_rows(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 1), (3.0, -1.0, 1), (None, 1.0, 0), (float("nan"), 1.0, 0)], "a double, b double, y int")
+    weights, intercept = fit_svm(rows, ["a", "b"], F.col("y"))
+    assert weights == pytest.approx([0, 0], abs=1e-6) and intercept >= 1 - 1e-6
+    with pytest.raises(ValueError):
+        fit_svm(rows.where("a is null"), ["a", "b"], F.col("y"))
 
+
+def test_rbf_predictions_follow_their_margins(spark, sf001):
     out = models.svm_rbf(spark, sf001).toPandas()
     assert len(out) > 0
     assert (out.prediction == np.where(out.margin > 0, "Red", "Green")).all()
