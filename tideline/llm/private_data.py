@@ -44,6 +44,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = tuple(PATTERNS)
 LABELERS = ("format", "gazetteer", "context", "variety")
 CONTEXT_CHARACTERS = 40
+#: Characters of the blocks from which long texts are put together again.
+BLOCK = 1024
 
 #: Common top-level domains of e-mail addresses.
 DOMAINS = "com org net edu gov info io de fr es uk eu us ca ch at it nl".split()
@@ -99,24 +101,30 @@ def _listed(kind: str, found: Column) -> Column:
     return F.lit(0)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` evaluated once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all before it, in n log n steps: every pass reaches back twice as far as the one before."""
+    reaches = F.array(*(F.lit(1 << k) for k in range(31)))
+    reach = lambda done, back: F.transform(done, lambda x, i: F.when(i < back, x).otherwise(combine(F.get(done, i - back), x)))
+    return _let(items, lambda bound: F.aggregate(F.filter(reaches, lambda back: back < F.size(bound)), bound, reach))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """All matches of one kind with their votes, in order of their place."""
     pattern = PATTERNS[kind]
-    # The text between matches gives their places.
-    sizes = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    placed = F.zip_with(sizes, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
-    empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
-
-    def step(done: Column, x: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + x["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(x["found"])).alias("end"), x["found"].alias("found"))))
-
-    spans = F.aggregate(F.filter(placed, lambda x: x["found"].isNotNull()), empty, step)
+    # The text between matches gives their places, and the words before each.
+    size = lambda gap, found: F.length(gap) + F.coalesce(F.length(found), F.lit(0))
+    item = lambda end, before, found: F.struct(end.alias("end"), before.alias("before"), found.alias("found"))
+    placed = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, found: item(size(gap, found), F.right(gap, F.lit(CONTEXT_CHARACTERS)), found))
+    spans = _running(F.filter(placed, lambda x: x["found"].isNotNull()), lambda x, y: item(x["end"] + y["end"], y["before"], y["found"]))
 
     def vote(x: Column) -> Column:
         found, base = x["found"], kind in BASE_KINDS
-        from_ = F.greatest(x["start"] - CONTEXT_CHARACTERS, F.lit(0))
-        before = F.lower(text.substr(from_ + 1, x["start"] - from_))
+        before = F.lower(x["before"])
         votes = [
             F.when(_strict(kind, found), 1).otherwise(-1),
             _listed(kind, found),
@@ -124,7 +132,7 @@ def _matches(text: Column, kind: str) -> Column:
             F.when(F.size(F.array_distinct(F.split(found, ""))) >= 6, 1).otherwise(-1),
         ]
         return F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"), x["start"].alias("start"), x["end"].alias("end"),
+            F.lit(KINDS.index(kind)).alias("kind"), (x["end"] - F.length(found)).alias("start"), x["end"].alias("end"),
             (_strict(kind, found) if base else F.lit(False)).alias("base"),
             *(v.cast("int").alias(name) for v, name in zip(votes, LABELERS)),
             F.least(F.floor(F.length(found) / 8), F.lit(8)).cast("int").alias("eighths"),
@@ -212,28 +220,46 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.filter("spans", accept).alias("spans"))
 
 
+def _replace(text: Column, spans: Column) -> Column:
+    """``text`` with each of the spans, of which there is at least one, replaced by its kind."""
+    marks = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
+    # By start, the longest first. ``end`` becomes the end of all spans so far, so an overlapped span starts before it.
+    item = lambda start, end, kind: F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"))
+    ordered = F.array_sort(F.transform(spans, lambda x: item(x["start"], -x["end"], x["kind"])))
+    reached = _running(F.transform(ordered, lambda x: item(x["start"], -x["end"], x["kind"])), lambda x, y: item(y["start"], F.greatest(x["end"], y["end"]), y["kind"]))
+
+    def put_together(blocks: Column, reached: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            first, last = (F.floor(x / BLOCK).cast("int") for x in (start, end))
+            block = lambda i: F.coalesce(F.get(blocks, i), F.lit(""))
+            several = F.concat(
+                block(first).substr(start % BLOCK + 1, F.lit(BLOCK)), F.array_join(F.slice(blocks, first + 2, last - first - 1), ""), F.left(block(last), end % BLOCK)
+            )
+            return F.when(first == last, block(first).substr(start % BLOCK + 1, end - start)).otherwise(several)
+
+        def part(x: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1)["end"], F.lit(0))
+            return F.when(x["start"] >= before, F.concat(cut(before, x["start"]), F.get(marks, x["kind"]))).otherwise("")
+
+        return F.concat(F.array_join(F.transform(reached, part), ""), cut(F.element_at(reached, -1)["end"], F.length(text)))
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return _let(blocks, lambda bound: _let(reached, lambda spans: put_together(bound, spans)))
+
+
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every accepted span of text replaced by its kind in brackets; all columns stay.
 
     Of overlapping spans, the first (then the longest) names the replacement, which covers them all.
+    The documents are checkpointed with their candidates, so texts are searched once.
     """
-    accept = fit_span_classifier(docs.select(candidates(F.col("text")).alias("spans")))
-    spans = F.filter(candidates(F.col("text")), accept)
-    ordered = F.array_sort(F.transform(spans, lambda x: F.struct(x["start"].alias("start"), (-x["end"]).alias("before"), x["kind"].alias("kind"))))
-    marks = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-
-    def step(done: Column, x: Column) -> Column:
-        gap = F.col("text").substr(done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        new = x["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], -x["before"]).alias("at"),
-            F.when(new, F.concat(done["parts"], F.array(gap, F.element_at(marks, x["kind"] + 1)))).otherwise(done["parts"]).alias("parts"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate("_spans", start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.col("text").substr(done["at"] + 1, F.length("text"))))
-    text = F.when(F.size("_spans") > 0, whole).otherwise(F.col("text"))
-    return docs.withColumn("_spans", ordered).withColumn("text", text).select(*docs.columns)
+    name = "_spans"
+    while name in docs.columns:
+        name += "_"
+    found = materialize(docs.withColumn(name, candidates(F.col("text"))))
+    accepted = found.withColumn(name, F.filter(name, fit_span_classifier(found.select(F.col(name).alias("spans")))))
+    text = F.when(F.size(name) > 0, _replace(F.col("text"), F.col(name))).otherwise(F.col("text"))
+    return accepted.withColumn("text", text).select(*docs.columns)
 
 
 def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:

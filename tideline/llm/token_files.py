@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -92,7 +93,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
     """Encode texts in ascending doc_id order and write them to ``path`` as compressed blocks.
 
     ``docs`` has an integer doc_id and text (null: empty, so only the end id); other columns are
-    ignored. Rows with equal doc_id stay side by side, ordered by a hash of their text.
+    ignored. Rows with equal doc_id stay side by side, ordered by a hash of their text. Rows without
+    doc_id come first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -101,12 +103,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
         for batch in slices(batches, "text"):
             ids, sizes = encoder(shared.value).encode(batch["text"].to_pylist(), end)
             symbols, first, pairs, expansion = compress(ids)
-            docs = batch["doc_id"].to_numpy(zero_copy_only=False)
+            docs = batch["doc_id"]
             one = lambda x, kind: lists(pa.array(x, kind), [len(x)])
+            bounds = pc.min_max(docs)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([part], pa.int32()), pa.array([start]), pa.array(docs[:1]), pa.array(docs[-1:]),
-                    one(docs, pa.int64()), one(sizes, pa.int64()), one(symbols, pa.int32()),
+                    pa.array([part], pa.int32()), pa.array([start]), *(pa.array([bounds[x].as_py()], pa.int64()) for x in ("min", "max")),
+                    lists(docs, [len(docs)]), one(sizes, pa.int64()), one(symbols, pa.int32()),
                     pa.array([first], pa.int32()), one(pairs.ravel(), pa.int32()), one(expansion, pa.int32()),
                 ],
                 names,
@@ -122,7 +125,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
 def read_token_files(spark: SparkSession, path: str, first_doc: int | None = None, last_doc: int | None = None, with_ids: bool = True) -> DataFrame:
     """Documents of token files: doc_id, start (ids of all documents before it), n_tokens, ids_crc32 and ids.
 
-    With ``first_doc`` or ``last_doc``, only blocks and symbols of documents in that range are read.
+    With ``first_doc`` or ``last_doc``, only blocks and symbols of documents in that range are read, and
+    none without doc_id.
     """
     blocks = spark.read.schema(_BLOCK).parquet(path)
     # One row per written partition, so this running total is small whatever the data.
@@ -139,8 +143,12 @@ def read_token_files(spark: SparkSession, path: str, first_doc: int | None = Non
             for i in range(batch.num_rows):
                 row = {name: batch[name][i] for name in batch.schema.names}
                 array = lambda name: row[name].values.to_numpy(zero_copy_only=False)
-                docs, sizes, pairs = array("doc_ids"), array("doc_tokens"), array("pairs").reshape(-1, 2)
-                inside = np.flatnonzero((docs >= (first_doc if first_doc is not None else docs[0])) & (docs <= (last_doc if last_doc is not None else docs[-1])))
+                docs, sizes, pairs = row["doc_ids"].values, array("doc_tokens"), array("pairs").reshape(-1, 2)
+                chosen = np.ones(len(docs), bool)
+                for bound, compare in ((first_doc, pc.greater_equal), (last_doc, pc.less_equal)):
+                    if bound is not None:
+                        chosen &= pc.fill_null(compare(docs, bound), False).to_numpy(zero_copy_only=False)
+                inside = np.flatnonzero(chosen)
                 if not len(inside):
                     continue
                 a, b = inside[0], inside[-1] + 1
@@ -150,7 +158,7 @@ def read_token_files(spark: SparkSession, path: str, first_doc: int | None = Non
                 cuts = [0, *(ends[a:b] - begin).tolist()]
                 crc = [zlib.crc32(ids[x:y]) for x, y in zip(cuts, cuts[1:])]
                 start = row["start"].as_py() + ends[a:b] - sizes[a:b]
-                columns = [pa.array(np.full(b - a, row["part"].as_py(), np.int32)), pa.array(docs[a:b]), pa.array(start), pa.array(sizes[a:b]), pa.array(crc, pa.int64())]
+                columns = [pa.array(np.full(b - a, row["part"].as_py(), np.int32)), docs[a:b], pa.array(start), pa.array(sizes[a:b]), pa.array(crc, pa.int64())]
                 if with_ids:
                     columns.append(lists(pa.array(ids.astype(np.int32)), sizes[a:b]))
                 yield pa.RecordBatch.from_arrays(columns, names)
