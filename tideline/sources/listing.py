@@ -7,7 +7,7 @@ version); the current one has the latest ``updated_at``. Choosing it is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,3 +52,21 @@ def current_listing(securities: DataFrame) -> DataFrame:
         .select("ticker", "v.*", "n_versions")
         .select(*LISTING_COLUMNS)
     )
+
+
+def listing_periods(securities: DataFrame) -> DataFrame:
+    """Each ticker's versions with the days on which they were in force: ticker, sector, from_day and to_day, both inclusive.
+
+    A version holds from the date of its ``updated_at``, the first one from the beginning. Of versions
+    of one date, the latest holds. Every day belongs to exactly one version of a listed ticker.
+    """
+    day = F.to_date("updated_at")
+    versions = securities.groupBy(clean_ticker("ticker").alias("ticker"), day.alias("day")).agg(F.max_by("sector", F.struct("updated_at", "sector")).alias("sector"))
+    history = Window.partitionBy("ticker").orderBy("day")
+    beginning, end = F.lit("0001-01-01").cast("date"), F.lit("9999-12-31").cast("date")
+    return versions.select(
+        "ticker",
+        "sector",
+        F.when(F.lag("day").over(history).isNull(), beginning).otherwise(F.col("day")).alias("from_day"),
+        F.coalesce(F.date_sub(F.lead("day").over(history), 1), end).alias("to_day"),
+    )
