@@ -68,6 +68,10 @@ def test_late_and_repeated_rows_end_as_the_batch_tables(spark, scratch):
     same(streaming.daily(spark, store), want_daily, ["ticker", "trade_date"])
     same(streaming.weekly(spark, store), want_weekly, ["ticker", "year", "week_number"])
 
+    risk = {r.ticker: tuple(r)[1:] for r in streaming.value_at_risk(spark, store).collect()}
+    returns = want_daily.toPandas().sort_values("trade_date").groupby("ticker").return_pct.apply(lambda x: sorted(x.iloc[1:]))
+    assert risk == {t: (len(x), x[0], x[(len(x) - 1) // 2], x[-1]) for t, x in returns.items()}
+
     daily = streaming.daily(spark, store).toPandas().set_index(["ticker", "trade_date"])
     assert daily.loc[("AAA1", dt.date(2019, 1, 9))].return_pct == pytest.approx(round(100 * (12.0 / 10.5 - 1), 3))
     bad = streaming.quarantine(spark, store).toPandas()
@@ -102,3 +106,34 @@ def test_a_stop_before_publishing_is_made_good_by_the_restart(spark, scratch, mo
     streaming.start(streaming.read_bar_stream(spark, landing), store, ckpt).awaitTermination()
     want = src.current_bars(spark.createDataFrame(FIRST + SECOND, src.BAR_SCHEMA))
     assert sorted(streaming.current_bars(spark, store).collect()) == sorted(want.collect())
+
+
+def test_quantiles_are_returns_of_about_the_right_rank(spark, odd):
+    from tideline.plans import weekly
+
+    daily = weekly.daily(spark, odd)
+    returns = daily.toPandas().sort_values("trade_date").groupby("ticker").return_pct.apply(lambda x: sorted(x.iloc[1:]))
+    found = {r.ticker: r for r in ft.return_quantiles(daily).collect()}
+    assert set(found) == {t for t, x in returns.items() if x}
+    for ticker, r in found.items():
+        x = returns[ticker]
+        assert r.n_days == len(x)
+        for q, value in ((0.05, r.low_return), (0.5, r.median_return), (0.95, r.high_return)):
+            ranks = [i for i, v in enumerate(x, 1) if v == value]
+            slack = max(1, 0.01 * len(x))
+            assert ranks and ranks[0] <= q * len(x) + slack and ranks[-1] >= q * len(x) - slack
+
+
+def test_many_small_versions_are_written_together(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versions, "LIVE_VERSIONS", 4)
+    path, want = f"{scratch}/table", {}
+    for i in range(9):
+        rows = [(f"T{i}", i), ("SAME", i)]
+        want.update(rows)
+        versions.replace_tickers(spark.createDataFrame(rows, "ticker string, x int"), path)
+    latest = versions.latest_versions(spark, path)
+    assert latest.select("version").distinct().count() <= 6
+    schema = spark.createDataFrame([], "ticker string, x int").schema
+    assert dict(map(tuple, versions.read(spark, schema, path).collect())) == want
+    some = spark.createDataFrame([("T3",), ("none",)], "ticker string")
+    assert list(map(tuple, versions.read(spark, schema, path, some).collect())) == [("T3", 3)]

@@ -96,6 +96,19 @@ def weekly_features(daily: DataFrame, keys: Sequence[str] = ("ticker",)) -> Data
     )
 
 
+def return_quantiles(daily: DataFrame, quantiles: Sequence[float] = (0.05, 0.5, 0.95), accuracy: int = 1000) -> DataFrame:
+    """Number of daily returns per ticker, and approximately their low, median and high quantile.
+
+    A ticker's first day has no return. Each quantile is one of the returns, with a rank that is off by
+    at most n_days / ``accuracy``, from a summary of bounded size.
+    """
+    first = F.lag("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date")).isNull()
+    found = daily.withColumn("_first", first).where(~F.col("_first")).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_days"), F.percentile_approx("return_pct", list(quantiles), accuracy).alias("q")
+    )
+    return found.select("ticker", "n_days", *(F.col("q")[i].alias(f"{name}_return") for i, name in enumerate(("low", "median", "high"))))
+
+
 def yearly_medians(weekly: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Median weekly mean return and volatility per (ticker, year).
 

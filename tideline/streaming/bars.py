@@ -1,4 +1,4 @@
-"""Keep the clean bar, daily and weekly tables current from bars read as a stream.
+"""Keep the clean bar, daily, weekly and value-at-risk tables current from bars read as a stream.
 
 Delivered rows arrive in micro-batches, in any order of trade date: a late
 or restated bar may touch any past day, so no watermark can close a day or a
@@ -8,11 +8,11 @@ by ticker under one store folder; every micro-batch
 1. writes its invalid rows to ``quarantine/`` under its batch id,
 2. upserts its valid rows into ``bars/`` (the larger (loaded_at, bar_id)
    wins, as in the one-shot ingest),
-3. rebuilds ``daily/`` and then ``weekly/`` for the tickers it touched, from
-   their stored current bars (a restated bar changes its own day and the
-   next day's return, and the weeks holding them).
+3. rebuilds ``daily/``, ``weekly/`` and ``value_at_risk/`` for the tickers it
+   touched, from their stored current bars (a restated bar changes its own day
+   and the next day's return, and the weeks holding them).
 
-The three tables are versioned (``tideline.sources.versions``): a micro-batch
+The tables are versioned (``tideline.sources.versions``): a micro-batch
 writes new versions of the tickers it touched and publishes them last, so a
 stop never loses stored rows. A replayed micro-batch derives the same rows
 again. With the query's checkpoint (offsets and commits) the tables end up as
@@ -34,7 +34,7 @@ from tideline.session import materialize
 from tideline.sources import bars as src
 from tideline.sources import versions
 
-TABLES = ("bars", "daily", "weekly")
+TABLES = ("bars", "daily", "weekly", "value_at_risk")
 
 
 def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -61,9 +61,9 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         return
     columns = (*src.CURRENT_COLUMNS, "bar_id")
     rows = good.select(*columns)
-    stored = versions.read(spark, STORED_BARS_SCHEMA, f"{store}/bars")
+    stored = versions.read(spark, STORED_BARS_SCHEMA, f"{store}/bars", touched)
     if stored is not None:
-        rows = rows.unionByName(stored.select(*columns).join(touched, "ticker", "left_semi"))
+        rows = rows.unionByName(stored.select(*columns))
     payload = F.struct(*[F.col(c) for c in columns if c not in ("ticker", "trade_date")])
     merged = (
         rows.groupBy("ticker", "trade_date")
@@ -72,7 +72,7 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         .select(*columns)
     )
     versions.replace_tickers(merged, f"{store}/bars")
-    if "daily" not in tables and "weekly" not in tables:
+    if set(tables) <= {"bars"}:
         return
 
     daily_rows = ft.daily_table(current_bars(spark, store).join(touched, "ticker", "left_semi"))
@@ -81,6 +81,8 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         daily_rows = daily(spark, store).join(touched, "ticker", "left_semi")
     if "weekly" in tables:
         versions.replace_tickers(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly")
+    if "value_at_risk" in tables:
+        versions.replace_tickers(ft.return_quantiles(daily_rows), f"{store}/value_at_risk")
 
 
 def start(
@@ -126,5 +128,12 @@ def weekly(spark: SparkSession, store: str) -> DataFrame:
     return versions.read(spark, WEEKLY_SCHEMA, f"{store}/weekly").select(*ft.WEEKLY_COLUMNS)
 
 
+def value_at_risk(spark: SparkSession, store: str) -> DataFrame:
+    """Each ticker's bad-day, typical and good-day return; empty while no ticker has two days."""
+    schema = T.StructType.fromDDL("ticker string, n_days long, low_return double, median_return double, high_return double")
+    stored = versions.read(spark, schema, f"{store}/value_at_risk")
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/quarantine")
