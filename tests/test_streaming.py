@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tideline.operators import features as ft
+from tideline.operators import forecast as fc
 from tideline.sources import bars as src
 from tideline.sources import versions
 from tideline.streaming import bars as streaming
@@ -137,3 +138,18 @@ def test_many_small_versions_are_written_together(spark, scratch, monkeypatch):
     assert dict(map(tuple, versions.read(spark, schema, path).collect())) == want
     some = spark.createDataFrame([("T3",), ("none",)], "ticker string")
     assert list(map(tuple, versions.read(spark, schema, path, some).collect())) == [("T3", 3)]
+
+
+def test_late_bars_revise_open_positions(spark, scratch):
+    days = [d.date().isoformat() for d in pd.bdate_range("2019-03-01", periods=16)]
+    closes = [20, 21, 22, 21, 23, 24, 25, 26, 27, 29, 28, 30, 31, 29, 32, 33]
+    first = [_bar(i, "CCC3", d, float(c), float(c), "2019-04-01 00:00:00") for i, (d, c) in enumerate(zip(days, closes)) if i != 12]
+    late = [_bar(50, "CCC3", days[12], 12.0, 12.0, "2019-04-02 00:00:00"), _bar(51, "CCC3", days[15], 18.0, 18.0, "2019-04-02 00:00:00")]
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("landing", "store", "checkpoint"))
+    seen = []
+    for rows, known in ((first, first), (late, first + late)):
+        _drop(spark, rows, landing)
+        streaming.start(streaming.read_bar_stream(spark, landing), store, ckpt, ("bars", "positions")).awaitTermination()
+        seen += streaming.open_positions(spark, store).collect()
+        assert seen[-1:] == fc.open_positions(ft.daily_table(src.current_bars(spark.createDataFrame(known, src.BAR_SCHEMA)))).collect()
+    assert len(seen) == 2 and seen[0] != seen[1]

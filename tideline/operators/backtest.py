@@ -26,6 +26,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,3 +123,36 @@ def lagged_labels(labelled: DataFrame, year: int) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("year", "week_number")
     used = F.coalesce(F.lag("label").over(w), F.lit(RED))
     return rows.withColumn("used_label", used).where(F.col("year") == year)
+
+
+def shifted_balances(held: np.ndarray, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """Last balance of $100 for every shift s of the decisions, where week t follows decision t - s (cyclic).
+
+    Timing is ``"weekly"``: bought at the open of the first of several held weeks, valued at closes.
+    """
+    weeks = np.arange(len(held))
+    now = held[(weeks - weeks[:, None]) % len(held)]
+    before = np.pad(now[:, :-1], ((0, 0), (1, 0)))
+    growth = np.where(now, closes / np.where(before, np.roll(closes, 1), opens), 1.0)
+    return np.round(100.0 * growth.prod(axis=1), 6)
+
+
+def timing_luck(weeks: DataFrame, keys: Sequence[str], prediction_col: str = "prediction", order_col: str = "week_number") -> DataFrame:
+    """How the balance from each key's predictions compares with the same predictions shifted in time.
+
+    ``final_same`` follows each week's own prediction and ``final_next`` the one of the week before, as
+    trading in real time would. ``p_same`` and ``p_next`` are the shares of all shifts that end at least
+    as high. Weeks not predicted Green are cash. A group is one key's weeks of a year, at most 54.
+    """
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(order_col)
+        finals = shifted_balances(rows["held"].to_numpy(bool), rows["open"].to_numpy(), rows["adj_close"].to_numpy())
+        same, following = finals[0], finals[1 % len(finals)]
+        found = {"n_weeks": len(finals), "final_same": same, "p_same": (finals >= same).mean(), "final_next": following, "p_next": (finals >= following).mean()}
+        return pd.DataFrame([{**rows.iloc[0][list(keys)], **found}])
+
+    held = F.coalesce(F.col(prediction_col) == GREEN, F.lit(False))
+    rows = weeks.select(*keys, order_col, held.alias("held"), "open", "adj_close")
+    kinds = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
+    return rows.groupBy(*keys).applyInPandas(judge, f"{kinds}, n_weeks long, final_same double, p_same double, final_next double, p_next double")

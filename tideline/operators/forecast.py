@@ -49,13 +49,15 @@ def rolling_ols(
     windows: Sequence[int] = (10,),
     keys: Sequence[str] = ("ticker", "year"),
     price_col: str = "adj_close",
+    with_last_day: bool = False,
 ) -> DataFrame:
     """Next-day forecast of a straight line through the last W closes, per key and W.
 
     Output: keys, ``window``, ``trade_date``, ``last_close``, ``forecast``,
     ``signal`` and the exact sums ``_sy`` / ``_syy`` / ``_sjy`` (cents) used by
     :func:`rolling_r2`. Rows with fewer than W closes so far in the key, and
-    the key's last day, are dropped.
+    the key's last day, are dropped. ``with_last_day`` keeps that day, whose
+    next close isn't known yet.
     """
     keys = list(keys)
     w_max = max(windows)
@@ -66,7 +68,7 @@ def rolling_ols(
         daily.select(*keys, "trade_date", F.col(price_col).alias("last_close"), cents.alias("_c"))
         .withColumn("_hist", F.collect_list("_c").over(frame))
         .withColumn("_is_last", F.lead("trade_date").over(w).isNull())
-        .where(~F.col("_is_last"))
+        .where(F.lit(with_last_day) | ~F.col("_is_last"))
     )
     grid = F.array(*[F.lit(int(x)) for x in windows])
     rows = rows.withColumn("window", F.explode(grid)).where(F.size("_hist") >= F.col("window"))
@@ -207,6 +209,33 @@ def trade_stats(pos: DataFrame, keys: Sequence[str] = ("ticker", "year", "window
     )
 
 
+def open_positions(daily: DataFrame, window: int = 10) -> DataFrame:
+    """What to hold next for each ticker, as of its latest day, and the paper profit of the trade that is open.
+
+    Only the calendar year of the latest day counts. Forecast and signal are NULL while that year has
+    fewer than ``window`` days; entry, days held and profit are NULL without an open trade.
+    """
+    latest = F.max("year").over(Window.partitionBy("ticker"))
+    days = daily.select("ticker", "year", "trade_date", "adj_close").withColumn("_latest", latest).where(F.col("year") == F.col("_latest"))
+    held = positions(rolling_ols(days, (window,), with_last_day=True))
+    now = held.groupBy("ticker").agg(F.max_by(F.struct("forecast", "signal", "position_text"), "trade_date").alias("now"))
+    trades = trade_ledger(held).where(F.col("exit_date").isNull()).select("ticker", "side", "entry_date", "entry_price", "days_held")
+    last = days.groupBy("ticker").agg(F.max("trade_date").alias("last_date"), F.max_by("adj_close", "trade_date").alias("last_close"))
+    side = F.when(F.col("side") == "Long", 1.0).when(F.col("side") == "Short", -1.0)
+    return last.join(now, "ticker", "left").join(trades, "ticker", "left").select(
+        "ticker",
+        "last_date",
+        "last_close",
+        "now.forecast",
+        "now.signal",
+        F.coalesce("now.position_text", F.lit("No")).alias("position"),
+        "entry_date",
+        "entry_price",
+        "days_held",
+        (side * (F.col("last_close") - F.col("entry_price")) * 100.0 / F.col("entry_price")).alias("open_pl"),
+    )
+
+
 # --- rolling polynomial on weekly closes ---------------------------------------------------------
 
 

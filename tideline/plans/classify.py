@@ -216,6 +216,10 @@ def regression_direction(spark: SparkSession, tables_dir: str, train_year: int =
     return out.select(*WEEK, "label", "forecast", "prediction")
 
 
+#: Classifiers fitted for each ticker by itself.
+KEYED_MODELS = ("knn", "gaussian_nb", "zscore_nb", "lda", "qda", "regression_direction")
+
+
 def keyed_model_predictions(lab: DataFrame) -> DataFrame:
     """2019 predictions of every keyed model, stacked with a ``model`` column."""
     z = ft.standardize_features(lab, TRAIN_YEAR, TEST_YEAR)
@@ -284,6 +288,20 @@ def strategy_league(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def timing_luck_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each model's 2019 balance comes from skill or from luck with its timing, per ticker.
+
+    ``true_labels`` predicts the label itself: the most that knowing the week ahead is worth.
+    """
+    lab = labelled_weeks(spark, tables_dir)
+    preds = keyed_model_predictions(lab).select(*WEEK, "model", "prediction")
+    truth = lab.where(F.col("year") == TEST_YEAR).select(*WEEK, F.lit("true_labels").alias("model"), F.col("label").alias("prediction"))
+    trained = lab.where(F.col("year") == TRAIN_YEAR).select("ticker").distinct()
+    models = F.explode(F.array(*(F.lit(m) for m in (*KEYED_MODELS, "true_labels"))))
+    weeks = lab.where(F.col("year") == TEST_YEAR).join(trained, "ticker", "left_semi").select(*WEEK, "open", "adj_close", models.alias("model"))
+    return bt.timing_luck(weeks.join(preds.unionByName(truth), [*WEEK, "model"], "left"), ["ticker", "model"])
+
+
 def nb_lda_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following naive Bayes, LDA and QDA predictions, with the buy-and-hold final."""
     lab = labelled_weeks(spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Keep the clean bar, daily, weekly and value-at-risk tables current from bars read as a stream.
+"""Keep the clean bar, daily, weekly, value-at-risk and open-position tables current from bars read as a stream.
 
 Delivered rows arrive in micro-batches, in any order of trade date: a late
 or restated bar may touch any past day, so no watermark can close a day or a
@@ -8,9 +8,10 @@ by ticker under one store folder; every micro-batch
 1. writes its invalid rows to ``quarantine/`` under its batch id,
 2. upserts its valid rows into ``bars/`` (the larger (loaded_at, bar_id)
    wins, as in the one-shot ingest),
-3. rebuilds ``daily/``, ``weekly/`` and ``value_at_risk/`` for the tickers it
-   touched, from their stored current bars (a restated bar changes its own day
-   and the next day's return, and the weeks holding them).
+3. rebuilds ``daily/``, ``weekly/``, ``value_at_risk/`` and ``positions/`` for
+   the tickers it touched, from their stored current bars (a restated bar changes
+   its own day and the next day's return, the weeks holding them, and every
+   forecast and position since).
 
 The tables are versioned (``tideline.sources.versions``): a micro-batch
 writes new versions of the tickers it touched and publishes them last, so a
@@ -30,11 +31,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.operators import features as ft
+from tideline.operators import forecast as fc
 from tideline.session import materialize
 from tideline.sources import bars as src
 from tideline.sources import versions
 
-TABLES = ("bars", "daily", "weekly", "value_at_risk")
+TABLES = ("bars", "daily", "weekly", "value_at_risk", "positions")
 
 
 def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -83,6 +85,8 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
         versions.replace_tickers(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly")
     if "value_at_risk" in tables:
         versions.replace_tickers(ft.return_quantiles(daily_rows), f"{store}/value_at_risk")
+    if "positions" in tables:
+        versions.replace_tickers(fc.open_positions(daily_rows), f"{store}/positions")
 
 
 def start(
@@ -135,5 +139,15 @@ def value_at_risk(spark: SparkSession, store: str) -> DataFrame:
     return stored if stored is not None else spark.createDataFrame([], schema)
 
 
+def open_positions(spark: SparkSession, store: str) -> DataFrame:
+    """What to hold next for each ticker as of its latest bar; empty before the first valid bar."""
+    schema = T.StructType.fromDDL(
+        "ticker string, last_date date, last_close double, forecast double, signal int, position string, "
+        "entry_date date, entry_price double, days_held int, open_pl double"
+    )
+    stored = versions.read(spark, schema, f"{store}/positions")
+    return stored if stored is not None else spark.createDataFrame([], schema)
+
+
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/quarantine")
