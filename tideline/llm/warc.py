@@ -1,7 +1,7 @@
 """Write web pages as WARC archives that store each payload once, and read them back.
 
 Only headers are shuffled to find equal payloads: page id, digest and length,
-grouped by digest. The page with the smallest id keeps the payload in a
+stored once and grouped by digest. The page with the smallest id keeps the payload in a
 response record. Pages that repeat it become revisit records that refer to it.
 Reading joins revisits to their responses again.
 """
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.buffers import read_table, slices
-from tideline.session import shared_root
+from tideline.llm.buffers import read_table
+from tideline.session import materialize, shared_root
 
 _END = "\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -30,15 +30,22 @@ def payload_digest(payload: bytes) -> str:
     return b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _digested(pages: DataFrame) -> DataFrame:
-    def run(batches):
-        for batch in slices(batches, "html"):
-            payloads = [x or b"" for x in batch["html"].cast(pa.binary()).to_pylist()]
-            added = [pa.array([payload_digest(x) for x in payloads], pa.string()), pa.array([len(x) for x in payloads], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, "digest", "bytes"])
+def base32(digits: Column) -> Column:
+    """Base32 of hexadecimal digits, whose number must be a multiple of five: 20 bits make four characters."""
+    alphabet = F.array(*(F.lit(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
+
+    def characters(fives: Column) -> Column:
+        bits = F.conv(fives, 16, 10).cast("int")
+        return F.concat(*(F.get(alphabet, F.shiftright(bits, n).bitwiseAND(31)) for n in (15, 10, 5, 0)))
+
+    return F.array_join(F.transform(F.regexp_extract_all(digits, F.lit("(.{5})")), characters), "")
 
-    source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    return source.mapInArrow(run, "page_id long, url string, html string, digest string, bytes long")
+
+def _digested(pages: DataFrame) -> DataFrame:
+    """Pages with the hexadecimal SHA-1 and the length of their payloads."""
+    html = F.coalesce(F.col("html").cast("string"), F.lit(""))
+    source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"))
+    return source.withColumn("digest", F.sha1("html")).withColumn("bytes", F.octet_length("html").cast("long"))
 
 
 def _record_id(page_id: Column, digest: Column) -> Column:
@@ -54,8 +61,9 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
     html are written alike. A null url is left out of the record.
     """
     rows = _digested(pages)
-    first = rows.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    headers = rows.select("page_id", "digest").distinct().join(first, "digest", "left")
+    stored = materialize(rows.select("page_id", "digest", "bytes"))
+    first = stored.where(F.col("bytes") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
+    headers = stored.select("page_id", "digest").distinct().join(first, "digest", "left")
     revisits = headers.where(F.col("first") < F.col("page_id"))
     made = rows.join(revisits, ["page_id", "digest"], "left")
     revisit = F.col("first").isNotNull()
@@ -67,13 +75,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
         line("WARC-Record-ID", _record_id(F.col("page_id"), F.col("digest"))),
         line("WARC-Date", F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), F.lit("")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32(F.col("digest")))),
         F.when(revisit, F.concat(line("WARC-Refers-To", _record_id(F.col("first"), F.col("digest"))), line("WARC-Profile", F.lit(_PROFILE)))).otherwise(""),
         line("X-Page-ID", F.coalesce(F.col("page_id").cast("string"), F.lit(""))),
         line("Content-Type", F.lit("application/http;msgtype=response")),
         line("Content-Length", F.when(revisit, F.lit(0)).otherwise(F.octet_length(http) + F.col("bytes")).cast("string")),
         F.lit(_END),
-        F.when(revisit, "").otherwise(F.concat(http, F.coalesce("html", F.lit("")))),
+        F.when(revisit, "").otherwise(F.concat(http, "html")),
     )
     # A record ends in two line ends, which the text writer puts after every row.
     made.select(head.alias("record")).write.option("lineSep", _END).option("compression", "gzip").text(path)
