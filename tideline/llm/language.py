@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm.buffers import read_table, slices
+from tideline.llm.buffers import ranges, read_table, slices
 from tideline.llm.sampling import sample_by_class
 
 BUCKETS = 1 << 14
@@ -45,6 +46,21 @@ def subwords(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([mix(two[1 : 1 + n]), mix(three[1 : 1 + n]), mix(four[1 : 1 + n])], axis=1).ravel(), starts * 3
 
 
+class Shares:
+    """For each text, the buckets that its subwords fall into and the share of each; only these are held."""
+
+    def __init__(self, starts: np.ndarray, buckets: np.ndarray, values: np.ndarray):
+        self.starts, self.buckets, self.values = starts, buckets, values
+
+    def dense(self, rows: np.ndarray) -> np.ndarray:
+        """The shares of all buckets for some texts."""
+        counts = self.starts[rows + 1] - self.starts[rows]
+        taken = ranges(self.starts[rows], counts)
+        out = np.zeros((len(rows), BUCKETS))
+        out[np.repeat(np.arange(len(rows)), counts), self.buckets[taken]] = self.values[taken]
+        return out
+
+
 class LanguageModel:
     """Trained languages with a score per subword bucket."""
 
@@ -56,13 +72,13 @@ class LanguageModel:
         self.bias = np.zeros(len(languages))
         self.temperature, self.threshold = 1.0, 0.0
 
-    def train(self, shares: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 4.0, seed: int = 0) -> None:
-        """Descend on rows of subword shares."""
+    def train(self, shares: Shares, chosen: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 4.0, seed: int = 0) -> None:
+        """Descend on the ``chosen`` texts, a batch at a time. ``labels`` has the languages of all texts."""
         rng = np.random.default_rng(seed)
         for epoch in range(epochs):
             step = rate * (1 - epoch / epochs)
-            for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // batch)):
-                x = shares[rows].astype(np.float64)
+            for rows in np.array_split(chosen[rng.permutation(len(chosen))], max(1, len(chosen) // batch)):
+                x = shares.dense(rows)
                 mean = x @ self.embeddings
                 slope = self._softmax(mean @ self.weights + self.bias)
                 slope[np.arange(len(rows)), labels[rows]] -= 1
@@ -73,11 +89,13 @@ class LanguageModel:
                 used = np.flatnonzero(x.any(0))
                 self.embeddings[used] -= 50 * step * x[:, used].T @ back
 
-    def calibrate(self, shares: np.ndarray, labels: np.ndarray) -> None:
-        """Choose temperature and rejection threshold on rows that were not trained on."""
-        if not len(labels):
+    def calibrate(self, shares: Shares, chosen: np.ndarray, labels: np.ndarray, batch: int = 32) -> None:
+        """Choose temperature and rejection threshold on ``chosen`` texts that were not trained on."""
+        if not len(chosen):
             return
-        logits = shares @ self.embeddings @ self.weights + self.bias
+        parts = np.split(chosen, range(batch, len(chosen), batch))
+        logits = np.concatenate([shares.dense(rows) @ self.embeddings for rows in parts]) @ self.weights + self.bias
+        labels = labels[chosen]
         loss = lambda t: -np.log(self._softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean()
         self.temperature = min(np.geomspace(0.1, 10, 41), key=loss)
         scores = self._softmax(logits / self.temperature)
@@ -120,18 +138,20 @@ def _shares(docs: DataFrame) -> DataFrame:
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Train on a sample of documents with text and lang; None if there are none."""
     rows = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    sample = _shares(sample_by_class(rows, "lang", per_language)).toArrow().sort_by("doc_id").to_pydict()
-    if not sample["lang"]:
+    sample = _shares(sample_by_class(rows, "lang", per_language)).toArrow().sort_by("doc_id").combine_chunks()
+    if not sample.num_rows:
         return None
-    languages = sorted(set(sample["lang"]))
-    labels = np.array([languages.index(x) for x in sample["lang"]])
-    shares = np.zeros((len(labels), BUCKETS), np.float32)
-    for row, buckets, values in zip(shares, sample["buckets"], sample["shares"]):
-        row[buckets] = values
+    found = sample["lang"].to_pylist()
+    languages = sorted(set(found))
+    number = {name: i for i, name in enumerate(languages)}
+    labels = np.array([number[x] for x in found])
+    sizes = pc.list_value_length(sample["buckets"]).to_numpy()
+    values = [pc.list_flatten(sample[name]).to_numpy() for name in ("buckets", "shares")]
+    shares = Shares(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), *values)
     apart = np.arange(len(labels)) % 5 == 4
     model = LanguageModel(languages)
-    model.train(shares[~apart], labels[~apart])
-    model.calibrate(shares[apart], labels[apart])
+    model.train(shares, np.flatnonzero(~apart), labels)
+    model.calibrate(shares, np.flatnonzero(apart), labels)
     return model
 
 
