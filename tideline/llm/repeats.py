@@ -31,6 +31,8 @@ from tideline.llm.buffers import ranges, read_table, slices, text_bytes
 
 LENGTH = 50
 GRAM = 20
+#: Text for each bucket, on average. One call holds what a bucket gets of it.
+BUCKET_BYTES = 16 << 20
 #: Parts of a bucket, for which suffix arrays are built one after the other.
 PARTS = 16
 #: Stands for "several documents" where a doc_id is expected.
@@ -245,10 +247,13 @@ def repeated_spans(docs: DataFrame, buckets: int | None = None) -> DataFrame:
     """doc_id, start and end (bytes) of passages that also occur in a document with a smaller doc_id.
 
     ``docs`` has a unique integer doc_id and text. Spans of a document may touch or overlap; together
-    they cover exactly the repeated bytes. ``buckets`` defaults to the number of shuffle partitions.
+    they cover exactly the repeated bytes. The number of ``buckets`` grows with the text, from the
+    number of shuffle partitions on.
     """
-    buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source = docs.select("doc_id", "text")
+    if not buckets:
+        total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BUCKET_BYTES))
     marked = shared_anchors(source.where(F.col("doc_id").isNotNull()), buckets).groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
 
     def surroundings(batches):
