@@ -2,7 +2,8 @@
 
 A document's tokens are cut into full sequences, and the rest into pieces of at
 most ``REST_TOKENS``, since windows of several small pieces come out fuller.
-Small pieces are dealt into groups of about ``GROUP_PIECES``, and each group is
+Small pieces are dealt into groups of about ``GROUP_PIECES``, or more where
+they are so short that these would fill few windows. Each group is
 divided into windows by the multiway differencing method of Karmarkar and
 Karp: every piece starts as a partition of its own, and the two partitions with the largest imbalance
 are merged, the fullest windows of one with the emptiest of the other. The
@@ -30,6 +31,10 @@ SEQUENCE_TOKENS = 2048
 REST_TOKENS = 512
 END_OF_TEXT = 1
 GROUP_PIECES = 600
+#: Windows that the pieces of a group should fill at least.
+GROUP_WINDOWS = 32
+#: Bytes of text that make a token, roughly. Only the size of groups depends on it.
+TOKEN_BYTES = 4
 #: What a sequence tells of each of its pieces.
 PIECE = ["doc_id", "start", "length", "doc_tokens", "offset"]
 
@@ -112,6 +117,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int = END_OF_TEXT, length:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(cut, schema)
 
 
+def group_count(pieces: int, tokens: int, length: int) -> int:
+    """Groups for so many small pieces out of so many tokens."""
+    return min(pieces // GROUP_PIECES, tokens // (GROUP_WINDOWS * length)) + 1
+
+
 def deal(pieces: DataFrame, groups: int) -> DataFrame:
     """Bring the pieces of each group together, the longest first. A piece's group depends on doc_id and start only."""
     keyed = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
@@ -201,13 +211,13 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every piece a sequence and its offset there.
 
     ``pieces`` has doc_id, start and length (1 to ``length``), and is read
-    twice. Other columns stay. Groups hold about as many pieces whatever the
-    data; which pieces share a group depends on doc_id and start only. Repeated
+    twice. Other columns stay. Groups hold about as many pieces or tokens whatever
+    the data; which pieces share a group depends on doc_id and start only. Repeated
     rows are pieces of their own.
     """
-    groups = pieces.where(F.col("length") < length).count() // GROUP_PIECES + 1
+    small = pieces.where(F.col("length") < length).agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    return deal(pieces, groups).mapInArrow(lambda batches: place(batches, length), schema)
+    return deal(pieces, group_count(*small, length)).mapInArrow(lambda batches: place(batches, length), schema)
 
 
 def sequences(packed: DataFrame, length: int = SEQUENCE_TOKENS, padding: int = 0) -> DataFrame:
@@ -223,11 +233,12 @@ def sequences(packed: DataFrame, length: int = SEQUENCE_TOKENS, padding: int = 0
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, padding: int = 0) -> DataFrame:
     """Training sequences that hold every token of the documents once, with the columns of ``sequences``.
 
-    ``docs`` is counted first, which sets the number of groups: a document leaves
-    about two small pieces. Texts are encoded once, and their ids are shuffled once.
+    The documents and their bytes are counted first, which sets the number of groups:
+    a document leaves about two small pieces. Texts are encoded once, and their ids are shuffled once.
     """
     pieces = cut_pieces(docs, tokenizer, length=length, with_ids=True).drop("ids_crc32")
-    dealt = deal(pieces, 2 * docs.count() // GROUP_PIECES + 1)
+    count, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.col("text").cast("string"))), F.lit(0))).first()
+    dealt = deal(pieces, group_count(2 * count, count + size // TOKEN_BYTES, length))
     return dealt.mapInArrow(lambda batches: join(place(batches, length), length, padding), sequence_schema(pieces))
 
 
