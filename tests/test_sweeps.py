@@ -25,3 +25,13 @@ def test_ols_window_sweep_picks_first_best_and_worst(spark, odd):
     for ticker, part in got.groupby("ticker"):
         assert part.best_window.nunique() == 1 and part.worst_window.nunique() == 1
         assert pd.Series(part.year).is_unique
+
+
+def test_a_sweep_gets_tasks_for_its_repeated_rows(spark, monkeypatch):
+    from tideline.operators import forecast as fc
+
+    monkeypatch.setattr(fc, "TASK_ROWS", 100)
+    days = spark.range(400).selectExpr("concat('T', id % 50) AS ticker", "id AS day")
+    once, often = fc.dealt(days, 1), fc.dealt(days, 10)
+    assert often.rdd.getNumPartitions() == 41 > once.rdd.getNumPartitions()
+    assert sorted(often.collect()) == sorted(days.collect())

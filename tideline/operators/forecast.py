@@ -40,6 +40,16 @@ POLY_WINDOWS = tuple(range(5, 13))
 TIE_TOLERANCE = 1e-9
 
 
+#: Rows of a sweep that one task sorts.
+TASK_ROWS = 2_000_000
+
+
+def dealt(rows: DataFrame, settings: int) -> DataFrame:
+    """Stored ``rows`` dealt out by ticker into enough tasks for a sweep that repeats each row for every setting."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() * settings // TASK_ROWS)
+    return rows.repartition(tasks, "ticker")
+
+
 def _asum(arr: Column, zero: Column | None = None) -> Column:
     return F.aggregate(arr, F.lit(0.0) if zero is None else zero, lambda acc, v: acc + v)
 

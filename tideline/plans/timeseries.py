@@ -58,7 +58,8 @@ def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOW
     Each year's windows start on its first day (no warm-up from the year before).
     """
     day = daily(spark, tables_dir).where(F.col("year").isin(TRAIN_YEAR, TEST_YEAR))
-    stats = fc.trade_stats(fc.positions(fc.rolling_ols(day, windows)))
+    day = materialize(day.select("ticker", "year", "trade_date", "adj_close"))
+    stats = fc.trade_stats(fc.positions(fc.rolling_ols(fc.dealt(day, len(windows)), windows)))
     scored = (F.col("year") == TRAIN_YEAR) & F.col("avg_pl").isNotNull()
     first = lambda order: F.min_by("window", F.when(scored, F.struct(order, "window"))).over(Window.partitionBy("ticker"))
     out = stats.withColumn("best_window", first(-F.col("avg_pl"))).withColumn("worst_window", first(F.col("avg_pl")))
