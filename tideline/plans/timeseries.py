@@ -142,8 +142,9 @@ def sweep_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = materialize(daily(spark, tables_dir))
     lab = materialize(ft.weekly_labels(ft.weekly_features(days)))
     neighbours = knn_accuracies(ft.standardize_features(lab, TRAIN_YEAR, TEST_YEAR))
-    polynomials, _ = _poly_sweep(lab)
-    lines = fc.trade_stats(fc.positions(fc.rolling_ols(days.where(F.col("year") == TRAIN_YEAR), fc.OLS_WINDOWS)))
+    polynomials, _ = _poly_sweep(fc.dealt(lab, len(fc.POLY_DEGREES) * len(fc.POLY_WINDOWS)))
+    train_days = fc.dealt(days.where(F.col("year") == TRAIN_YEAR), len(fc.OLS_WINDOWS))
+    lines = fc.trade_stats(fc.positions(fc.rolling_ols(train_days, fc.OLS_WINDOWS)))
 
     def averaged(rows: DataFrame, sweep: str, size: str, shape: Column, metric: Column) -> DataFrame:
         setting = [F.lit(sweep).alias("sweep"), F.col(size).cast("int").alias("size"), shape.cast("double").alias("shape")]
