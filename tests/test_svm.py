@@ -98,3 +98,17 @@ def test_rbf_predictions_follow_their_margins(spark, sf001):
     out = models.svm_rbf(spark, sf001).toPandas()
     assert len(out) > 0
     assert (out.prediction == np.where(out.margin > 0, "Red", "Green")).all()
+
+
+def test_mapped_features_are_fitted_without_being_stored(spark, monkeypatch):
+    from tideline.operators import svm
+
+    stored, store = [], svm.materialize
+    monkeypatch.setattr(svm, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    rng = np.random.default_rng(5)
+    rows = spark.createDataFrame([(float(a), float(b), float(a * b > 0)) for a, b in rng.normal(size=(60, 2))], "a double, b double, y double")
+    expand = lambda x: np.column_stack([x, x[:, 0] * x[:, 1]])
+    weights, intercept = fit_svm(rows, ["a", "b"], F.col("y"), expand=expand)
+    want, want_intercept = fit_svm(rows.withColumn("c", F.col("a") * F.col("b")), ["a", "b", "c"], F.col("y"))
+    assert np.allclose(weights, want, atol=1e-6) and abs(intercept - want_intercept) < 1e-6
+    assert [r.select(F.size("x")).first()[0] for r in stored] == [2, 3]

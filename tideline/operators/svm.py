@@ -10,7 +10,7 @@ the driver gets the totals, which depend on the number of features only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,18 @@ SHARES = np.append(0.5 ** np.arange(16), 0.0)
 MAX_STEPS = 100
 
 
-def fit_svm(train: DataFrame, features: Sequence[str | Column], target: Column, c: float = 1.0) -> tuple[np.ndarray, float]:
+def fit_svm(
+    train: DataFrame,
+    features: Sequence[str | Column],
+    target: Column,
+    c: float = 1.0,
+    expand: Callable[[np.ndarray], np.ndarray] = lambda x: x,
+) -> tuple[np.ndarray, float]:
     """The weights and the intercept. ``target`` is 1 for the positive class and 0 for the other.
 
     ``features`` are number columns, or one array column of numbers. Rows with null or NaN are left out.
+    ``expand`` maps a matrix of them to the features that are fitted. Each pass does so again, which
+    takes less time and memory than storing and sending wide rows.
     """
     if len(features) > 1 or not train.select(features[0]).schema[0].dataType.typeName() == "array":
         x = F.array(*(F.col(f).cast("double") if isinstance(f, str) else f.cast("double") for f in features))
@@ -42,7 +50,7 @@ def fit_svm(train: DataFrame, features: Sequence[str | Column], target: Column,
     first = rows.select(F.size("x")).first()
     if first is None:
         raise ValueError("there are no usable training rows")
-    size = first[0] + 1
+    size = expand(np.zeros((1, first[0]))).shape[1] + 1
     penalty = np.append(np.ones(size - 1), 0.0)
 
     def measure(point: np.ndarray, step: np.ndarray, width: float) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -52,7 +60,7 @@ def fit_svm(train: DataFrame, features: Sequence[str | Column], target: Column,
             total = np.zeros(len(SHARES) + 2 * size + size * size)
             for batch in batches:
                 if batch.num_rows:
-                    a = np.column_stack([batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1), np.ones(batch.num_rows)])
+                    a = np.column_stack([expand(batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)), np.ones(batch.num_rows)])
                     y = 2 * batch["y"].to_numpy() - 1
                     short = 1 - y[:, None] * ((a @ point)[:, None] + (a @ step)[:, None] * SHARES)
                     loss = np.where(short < width, np.maximum(short, 0) ** 2 / (2 * width), short - width / 2)
