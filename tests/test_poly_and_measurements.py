@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tideline.operators import forecast
 from tideline.plans import measurements as ms
 from tideline.plans import timeseries
 from tideline.plans import weekly as wk
@@ -12,6 +13,20 @@ from tideline.session import table_path
 SPECIES = ["Iris-nivea", "Iris-palustra", "Iris-tardiva"]
 
 
+def test_each_window_is_fitted_once_for_all_degrees(spark, monkeypatch):
+    fitted, real = [], forecast._with_polys_at_zero
+    monkeypatch.setattr(forecast, "_with_polys_at_zero", lambda rows, *cols: fitted.append(rows) or real(rows, *cols))
+    closes = [10.0, 12.0, 11.0, 15.0, 14.0, 18.0, 17.0, 21.0]
+    weeks = spark.createDataFrame([("AAA1", 2018, i, c, "Green") for i, c in enumerate(closes)], "ticker string, year int, week_number int, adj_close double, label string")
+    got = forecast.rolling_poly(weeks, windows=(5, 6)).collect()
+    assert [rows.count() for rows in fitted] == [3 + 2]
+    assert len(got) == 3 * (3 + 2)
+    for r in got:
+        x = np.arange(r.week_number - r.window, r.week_number)
+        want = np.polyval(np.polyfit(x, np.array(closes)[x], r.degree), r.week_number)
+        assert r.forecast == pytest.approx(want, abs=1e-6)
+
+
 def test_rolling_poly_forecast_and_labels(spark, odd):
     weeks = wk.weekly_labels(spark, odd).toPandas()
     got = timeseries.rolling_poly_forecast(spark, odd).toPandas().set_index(["ticker", "degree", "window", "year", "week_number"])
