@@ -44,9 +44,13 @@ TIE_TOLERANCE = 1e-9
 TASK_ROWS = 2_000_000
 
 
-def dealt(rows: DataFrame, settings: int) -> DataFrame:
-    """Stored ``rows`` dealt out by ticker into enough tasks for a sweep that repeats each row for every setting."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + rows.count() * settings // TASK_ROWS)
+def dealt(rows: DataFrame, settings: int, at_most: int | None = None) -> DataFrame:
+    """``rows`` dealt out by ticker into enough tasks for a sweep that repeats each row for every setting.
+
+    Rows that aren't stored would be computed again to count them; ``at_most`` gives a bound on their number instead.
+    """
+    n_rows = rows.count() if at_most is None else at_most
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, 1 + n_rows * settings // TASK_ROWS)
     return rows.repartition(tasks, "ticker")
 
 

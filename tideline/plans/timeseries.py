@@ -18,7 +18,8 @@ from tideline.operators import forecast as fc
 from tideline.operators import trend as tr
 from tideline.plans.classify import knn_accuracies
 from tideline.plans.weekly import TEST_YEAR, TRAIN_YEAR, daily, labelled_weeks
-from tideline.session import materialize
+from tideline.session import materialize, table_path
+from tideline.sources import bars as src
 
 DEFAULT_WINDOW = 10
 KEYS = ["ticker", "year", "window"]
@@ -58,8 +59,10 @@ def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOW
     Each year's windows start on its first day (no warm-up from the year before).
     """
     day = daily(spark, tables_dir).where(F.col("year").isin(TRAIN_YEAR, TEST_YEAR))
-    day = materialize(day.select("ticker", "year", "trade_date", "adj_close"))
-    stats = fc.trade_stats(fc.positions(fc.rolling_ols(fc.dealt(day, len(windows)), windows)))
+    # Counting the delivered bars reads no column of them, and there are at least as many as days.
+    delivered = src.read_price_bars(spark, table_path(tables_dir, "price_bars")).count()
+    day = fc.dealt(day.select("ticker", "year", "trade_date", "adj_close"), len(windows), delivered)
+    stats = fc.trade_stats(fc.positions(fc.rolling_ols(day, windows)))
     scored = (F.col("year") == TRAIN_YEAR) & F.col("avg_pl").isNotNull()
     first = lambda order: F.min_by("window", F.when(scored, F.struct(order, "window"))).over(Window.partitionBy("ticker"))
     out = stats.withColumn("best_window", first(-F.col("avg_pl"))).withColumn("worst_window", first(F.col("avg_pl")))
