@@ -109,6 +109,16 @@ def test_a_stop_before_publishing_is_made_good_by_the_restart(spark, scratch, mo
     assert sorted(streaming.current_bars(spark, store).collect()) == sorted(want.collect())
 
 
+def test_large_micro_batches_are_dealt_out_to_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(fc, "TASK_ROWS", 1)
+    rows = [_bar(i, f"T{i}", "2019-03-01", 10.0, 10.0, "2019-04-01 00:00:00") for i in range(60)]
+    streaming.apply_micro_batch(spark.createDataFrame(rows, src.BAR_SCHEMA), 0, scratch, ("bars", "daily"))
+    for table in ("bars", "daily"):
+        files = [f for _, _, names in os.walk(f"{scratch}/{table}/versions") for f in names if f.endswith(".parquet")]
+        assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert streaming.daily(spark, scratch).count() == 60
+
+
 def test_quantiles_are_returns_of_about_the_right_rank(spark, odd):
     from tideline.plans import weekly
 

@@ -47,6 +47,11 @@ def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 STORED_BARS_SCHEMA = T.StructType([src.BAR_SCHEMA[c] for c in (*src.CURRENT_COLUMNS, "bar_id")])
 
 
+def _dealt(rows: DataFrame, at_most: int) -> DataFrame:
+    """Large ``rows`` dealt out by ticker into tasks of bounded size, however few shuffle partitions the session has."""
+    return fc.dealt(rows, 1, at_most) if at_most > fc.TASK_ROWS else rows
+
+
 def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Sequence[str] = TABLES) -> None:
     """Fold one micro-batch of delivered rows into the stored tables."""
     spark = batch.sparkSession
@@ -62,13 +67,15 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
     if touched.isEmpty():
         return
     columns = (*src.CURRENT_COLUMNS, "bar_id")
-    rows = good.select(*columns)
+    rows, n_rows = good.select(*columns), batch.count()
     stored = versions.read(spark, STORED_BARS_SCHEMA, f"{store}/bars", touched)
     if stored is not None:
         rows = rows.unionByName(stored.select(*columns))
+        n_rows += stored.count()
     payload = F.struct(*[F.col(c) for c in columns if c not in ("ticker", "trade_date")])
     merged = (
-        rows.groupBy("ticker", "trade_date")
+        _dealt(rows, n_rows)
+        .groupBy("ticker", "trade_date")
         .agg(F.max_by(payload, F.struct("loaded_at", "bar_id")).alias("r"))
         .select("ticker", "trade_date", "r.*")
         .select(*columns)
@@ -77,10 +84,10 @@ def apply_micro_batch(batch: DataFrame, batch_id: int, store: str, tables: Seque
     if set(tables) <= {"bars"}:
         return
 
-    daily_rows = ft.daily_table(current_bars(spark, store).join(touched, "ticker", "left_semi"))
+    daily_rows = ft.daily_table(_dealt(current_bars(spark, store).join(touched, "ticker", "left_semi"), n_rows))
     if "daily" in tables:
         versions.replace_tickers(daily_rows, f"{store}/daily")
-        daily_rows = daily(spark, store).join(touched, "ticker", "left_semi")
+        daily_rows = _dealt(daily(spark, store).join(touched, "ticker", "left_semi"), n_rows)
     if "weekly" in tables:
         versions.replace_tickers(ft.weekly_features(daily_rows).select(*ft.WEEKLY_COLUMNS), f"{store}/weekly")
     if "value_at_risk" in tables:
