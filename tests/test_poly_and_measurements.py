@@ -116,3 +116,9 @@ def test_white_space_and_case_of_species_do_not_matter(spark):
     rows = [(k, 1.0, 1.0, 1.0, 1.0, s) for k, s in enumerate(["Iris-nivea\t", "\nIris-NIVEA", " iris-nivea \r\n"])]
     got = measurements.clean_measurements(spark.createDataFrame(rows, measurements.SCHEMA)).collect()
     assert [r.species for r in got] == ["Iris-nivea"] * 3
+
+
+def test_polynomial_jobs_use_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(forecast, "TASK_ROWS", 500)
+    for job in (timeseries.rolling_poly_forecast, timeseries.poly_direction_labels):
+        assert job(spark, sf001).rdd.getNumPartitions() > spark.sparkContext.defaultParallelism

@@ -74,14 +74,19 @@ def ols_window_sweep(spark: SparkSession, tables_dir: str, windows=fc.OLS_WINDOW
 # --- rolling polynomial ----------------------------------------------------------------------------
 
 
+def _poly_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labelled weeks, in enough tasks for the rows that all degrees and windows make of them."""
+    return fc.dealt(labelled_weeks(spark, tables_dir), len(fc.POLY_DEGREES) * len(fc.POLY_WINDOWS))
+
+
 def rolling_poly_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (degree, W) forecast of each week's close from the previous W weeks, across years."""
-    out = fc.rolling_poly(labelled_weeks(spark, tables_dir))
+    out = fc.rolling_poly(_poly_weeks(spark, tables_dir))
     return out.select("ticker", "degree", "window", "year", "week_number", "forecast", "prev_close")
 
 
 def poly_direction_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fc.direction_labels(fc.rolling_poly(labelled_weeks(spark, tables_dir)))
+    out = fc.direction_labels(fc.rolling_poly(_poly_weeks(spark, tables_dir)))
     return out.select("ticker", "degree", "window", "year", "week_number", "label", "prediction")
 
 
@@ -113,13 +118,13 @@ def _poly_sweep(lab: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def poly_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training accuracy per (degree, W) on 2018; the first best W per degree scored on 2019 with warm-up."""
-    sweep, _ = _poly_sweep(labelled_weeks(spark, tables_dir))
+    sweep, _ = _poly_sweep(_poly_weeks(spark, tables_dir))
     return sweep.select("ticker", "degree", "window", "train_accuracy", "best", "test_accuracy")
 
 
 def poly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """$100 in 2019 following each degree's best-window direction labels, with true-label and hold finals."""
-    lab = labelled_weeks(spark, tables_dir)
+    lab = _poly_weeks(spark, tables_dir)
     sweep, test_rows = _poly_sweep(lab)
     best = sweep.where(F.col("best")).select("ticker", "degree", "window", "best_window")
     weeks = lab.where(F.col("year") == TEST_YEAR)
